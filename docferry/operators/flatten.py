@@ -42,6 +42,7 @@ def content_lookup(content_snapshot: DataFrame) -> DataFrame:
         F.col("ref_id").try_cast("long").alias("_content_ref"),
         F.col("data_cid").alias("_source_cid"),
         canonical_cid_column("data_cid").alias("_content_cid"),
+        F.lit(True).alias("_content_found"),
     )
 
 

@@ -27,12 +27,16 @@ from docferry.spec import BACKUP, CONTENT, UPLOAD, TableSpec
 class Export:
     """Lazy access to the collections of one export directory."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.overrides = dict(overrides or {})
         self._lookups: dict = {}
 
     def docs(self, spec: TableSpec) -> DataFrame:
+        """The collection's versions; ``overrides`` (for example a stream's micro-batch) take precedence."""
+        if spec.name in self.overrides:
+            return self.overrides[spec.name]
         return read_export(self.spark, self.source_dir, spec)
 
     def snapshot(self, spec: TableSpec, cutoff) -> DataFrame:

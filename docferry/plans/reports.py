@@ -75,7 +75,7 @@ def resolve_reference(spark: SparkSession, source_dir: str, *, cutoff=E) -> Data
         parts.append(joined.select(
             F.col("ref_collection").alias("collection"), F.col("ref_id").try_cast("long").alias("id"),
             F.col("data_content_id").try_cast("long").alias("content_id"), F.col("_source_cid").alias("source_cid"),
-            F.col("_content_cid").isNotNull().alias("resolved"),
+            F.col("_content_found").isNotNull().alias("resolved"),
         ))
     return _union(parts)
 
