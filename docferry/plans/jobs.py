@@ -77,7 +77,7 @@ def migrate_full(spark: SparkSession, source_dir: str, *, cutoff=E, run_ts=None,
     watch = Stopwatch()
     run_id = next_run_id(store.read_ledger())
     run_dir = store.run_dir(f"run-{run_id}")
-    loaded = load_into(store, run_dir, Export(spark, source_dir), specs, cutoff, run_ts)
+    loaded = load_into(store, run_dir, Export(spark, source_dir, materialize=checkpointed), specs, cutoff, run_ts)
     if record:
         store.append_ledger(run_id, f"run-{run_id}", watch.millis(), None, cutoff)
     return load_report(loaded, specs)
@@ -132,7 +132,7 @@ def migrate_incremental(spark: SparkSession, source_dir: str, *, start=E, end=F_
     delta_rows, inserted, applied, kept, final_rows``.
     """
     store = _store(spark, store_root)
-    export = Export(spark, source_dir)
+    export = Export(spark, source_dir, materialize=checkpointed)
     ledger = store.read_ledger()
     base_id = next_run_id(ledger) - 1
     if base_id == 0 or not path_exists(spark, store.run_dir(f"run-{base_id}")):
@@ -255,7 +255,7 @@ def catch_up(spark: SparkSession, source_dir: str, *, end=settings.CATCH_UP_END,
     last = latest_run(ledger).select("id", F.unix_micros("dump_ended_at").alias("end_us")).first()
     start = _instant_from_micros(last["end_us"]) if last else None
     run_id = 1 if last is None else int(last["id"]) + 1
-    export = Export(spark, source_dir)
+    export = Export(spark, source_dir, materialize=checkpointed)
     watch = Stopwatch()
     previous = store.run_dir(f"run-{last['id']}") if last else None
     if previous and path_exists(spark, previous):

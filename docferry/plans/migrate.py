@@ -27,10 +27,12 @@ from docferry.spec import BACKUP, CONTENT, UPLOAD, TableSpec
 class Export:
     """Lazy access to the collections of one export directory."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, overrides: dict[str, DataFrame] | None = None,
+                 materialize=None):
         self.spark = spark
         self.source_dir = source_dir
         self.overrides = dict(overrides or {})
+        self.materialize = materialize
         self._lookups: dict = {}
 
     def docs(self, spec: TableSpec) -> DataFrame:
@@ -49,7 +51,8 @@ class Export:
         """Content identifiers by content document, from the Content snapshot at ``cutoff``."""
         key = as_instant(cutoff)
         if key not in self._lookups:
-            self._lookups[key] = content_lookup(self.snapshot(CONTENT, cutoff))
+            lookup = content_lookup(self.snapshot(CONTENT, cutoff))
+            self._lookups[key] = self.materialize(lookup) if self.materialize else lookup
         return self._lookups[key]
 
     def flatten_at(self, spec: TableSpec, cutoff, run_ts=None) -> DataFrame:

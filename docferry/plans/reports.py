@@ -201,7 +201,7 @@ def reconcile(source: DataFrame, target: DataFrame, cutoff) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, source_dir: str, *, start=E, cutoff=F_END) -> DataFrame:
     """Source versus target counts after merging the window ``[start, cutoff)`` (run time = cutoff)."""
-    export = Export(spark, source_dir)
+    export = Export(spark, source_dir, materialize=checkpointed)
     targets = full_load_targets(export, MAIN_TABLES, start, materialize=checkpointed)
     merged = merge_tables(export, targets, MAIN_TABLES, start, cutoff, on_merged=materialize_merged(checkpointed),
                           materialize=checkpointed)

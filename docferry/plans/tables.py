@@ -97,7 +97,7 @@ def merged_window(spark: SparkSession, source_dir: str, table: TableSpec | str,
     Targets are the rows a full load at ``start`` keeps (lazily computed).
     """
     spec = spec_for(table) if isinstance(table, str) else table
-    export = Export(spark, source_dir)
+    export = Export(spark, source_dir, materialize=checkpointed)
     specs = merge_parents(spec, layer_of(spec))
     names = {s.name for s in specs}
     load_specs = [s for s in layer_of(spec) if s.name in names or any(r.parent == s.name for x in specs for r in x.references)]
