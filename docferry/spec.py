@@ -80,9 +80,9 @@ class TableSpec:
 
     @property
     def schema(self) -> StructType:
-        return StructType(
-            [StructField(name, _parse_datatype_string(kind), name in self.nullable) for name, kind in self.columns]
-        )
+        """Spark schema of the table. Every field is nullable: files enforce no NOT NULL, so the
+        required columns are checked by the integrity rules instead."""
+        return StructType([StructField(name, _parse_datatype_string(kind), True) for name, kind in self.columns])
 
     @property
     def ddl(self) -> str:

@@ -80,5 +80,5 @@ def test_rule_order_and_all_sharers_rejected(spark):
         (2, "Pinned", "c", 9, t(1), t(1)),          # id 2 shared only with a not-null reject: valid
         (4, "Unknown", None, 9, t(1), t(1)),        # not null wins over domain
     ], PIN.schema)
-    rules = sorted((r.id, r._rule) for r in classify(pins, PIN).collect())
-    assert rules == [(1, "repeated_key"), (1, "repeated_key"), (2, None), (2, "not_null"), (3, "domain"), (4, "not_null")]
+    rules = sorted(((r.id, r._rule or "") for r in classify(pins, PIN).collect()))
+    assert rules == [(1, "repeated_key"), (1, "repeated_key"), (2, ""), (2, "not_null"), (3, "domain"), (4, "not_null")]
