@@ -19,7 +19,7 @@ from docferry.functions.times import as_instant
 from docferry.operators.flatten import content_lookup, flatten
 from docferry.operators.integrity import MISSING_PARENT, flag_missing_parent, split_valid
 from docferry.operators.merge import distinct_on, fail_on_id_clash, merge_with_actions
-from docferry.session import checkpoint_root
+from docferry.session import new_work_dir
 from docferry.sources.documents import read_export, scan_for_run, scan_snapshot
 from docferry.spec import BACKUP, CONTENT, UPLOAD, TableSpec
 
@@ -229,14 +229,16 @@ def merge_tables(export: Export, targets: dict[str, DataFrame], specs, start, en
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet under the session's shared checkpoint folder and continue from the copy.
 
     Cuts the lineage, so a table that several later steps read (a parent, a
     merge target) is computed once, and a lost executor re-reads it instead
-    of recomputing the whole chain.
+    of recomputing the whole chain. Parquet (rather than ``checkpoint()``)
+    lets later steps read only the columns they need, e.g. a parent's key.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def full_load_targets(export: Export, specs, cutoff, materialize=None) -> dict[str, DataFrame]:
