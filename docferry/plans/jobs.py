@@ -22,7 +22,7 @@ from docferry.plans.migrate import (
 )
 from docferry.plans.reports import latest_run, reconcile, source_counts, target_counts
 from docferry.session import new_work_dir
-from docferry.sources.archive import archive_extract as write_archive, archived_columns, manifest_id
+from docferry.sources.archive import archive_extract as write_archive, archive_name, manifest_id
 from docferry.sources.csv_extract import header_line, read_csv_extract as read_extract, write_csv_extract as write_extract
 from docferry.sources.store import RunStore, Stopwatch, next_run_id, path_exists
 from docferry.sources.tables import read_ledger
@@ -227,8 +227,6 @@ def redact_sensitive_columns(spark: SparkSession, source_dir: str, *, start=E, e
     """The columns each archived main table keeps, read from the archived files' header lines."""
     root = archive_root or new_work_dir(spark, "archive")
     archive_extract(spark, source_dir, start=start, end=end, archive_root=root)
-    from docferry.sources.archive import archive_name
-
     rows = []
     for spec in MAIN_TABLES:
         header = spark.read.option("header", "true").csv(f"{root}/{archive_name(end)}/{spec.name}").columns

@@ -15,8 +15,8 @@ from docferry.plans.migrate import (
 )
 from docferry.sources.documents import read_export, scan_changes, scan_snapshot
 from docferry.spec import (
-    ALL_TABLES, AUTH_KEY, BACKUP, CONTENT, MAIN_TABLES, PIN, PIN_LOCATION, PIN_REQUEST, PIN_SYNC_REQUEST,
-    REQUEST_TABLES, UPLOAD, USER, TableSpec, spec_for,
+    AUTH_KEY, BACKUP, CONTENT, MAIN_TABLES, PIN, PIN_LOCATION, PIN_REQUEST, PIN_SYNC_REQUEST, REQUEST_TABLES, UPLOAD,
+    USER, TableSpec, spec_for,
 )
 
 E = settings.FULL_LOAD_CUTOFF
@@ -100,7 +100,10 @@ def merged_window(spark: SparkSession, source_dir: str, table: TableSpec | str,
     export = Export(spark, source_dir, materialize=checkpointed)
     specs = merge_parents(spec, layer_of(spec))
     names = {s.name for s in specs}
-    load_specs = [s for s in layer_of(spec) if s.name in names or any(r.parent == s.name for x in specs for r in x.references)]
+    load_specs = [
+        s for s in layer_of(spec)
+        if s.name in names or any(r.enforced and r.parent == s.name for x in specs for r in x.references)
+    ]
     targets = full_load_targets(export, load_specs, start, materialize=checkpointed)
     on_merged = materialize_merged(checkpointed) if len(specs) > 1 else None
     return merge_tables(export, targets, specs, start, end, run_ts, on_merged=on_merged, materialize=checkpointed)
@@ -155,5 +158,3 @@ def merge_backups(spark, source_dir, *, start=E, end=F_END, run_ts=None):
     """Backups with a new url inserted; existing rows never change."""
     return merge_table_job(spark, source_dir, BACKUP, start=start, end=end, run_ts=run_ts)
 
-
-__all__ = [name for name in dir() if name.startswith(("scan_", "flatten_", "merge_"))] + ["ALL_TABLES"]
