@@ -32,7 +32,8 @@ def features(text: str) -> np.ndarray:
     """Hashed words and word beginnings of a text, each once."""
     words = set(WORD.findall(text.lower()))
     stems = {f"{w[:n]}-" for w in words for n in STEMS if len(w) > n}
-    return np.fromiter((zlib.crc32(w.encode()) for w in words | stems), np.int64) % FEATURES
+    hashes = np.fromiter((zlib.crc32(w.encode()) for w in words | stems), np.uint32)
+    return np.unique(hashes % np.uint32(FEATURES)).astype(np.int32)
 
 
 @dataclass
@@ -56,10 +57,12 @@ class Model:
     def fit(cls, sets: list[np.ndarray], earlier: np.ndarray, truth: np.ndarray, passes: int = 200) -> Model:
         """Fit by gradient steps, each scaled by the past gradients. Both classes weigh the same."""
         share = float(np.clip(truth.mean(), 1e-3, 1 - 1e-3))
-        ids, of = np.concatenate(sets), np.repeat(truth, [len(s) for s in sets])
-        n, n_true = np.bincount(ids, minlength=FEATURES), np.bincount(ids, of, FEATURES)
+        n, n_true = np.zeros(FEATURES, np.float32), np.zeros(FEATURES, np.float32)
+        for own, true in zip(sets, truth):
+            n[own] += 1
+            n_true[own] += true
         surplus = (n_true - n * share) / np.sqrt(n * share * (1 - share) + 0.5)
-        used = np.flatnonzero((surplus > MIN_SURPLUS) & (n >= MIN_EXAMPLES))
+        used = np.flatnonzero((surplus > MIN_SURPLUS) & (n >= MIN_EXAMPLES)).astype(np.int32)
         x = cls.table(used, sets, earlier)
         importance = np.where(truth == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32) / len(truth)
         weights, past = np.zeros(x.shape[1], np.float32), np.full(x.shape[1], 1e-12, np.float32)
@@ -107,7 +110,7 @@ class Chain:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, categories: list[str], max_examples: int = 12_000,
+    docs: DataFrame, labels: DataFrame, categories: list[str], max_examples: int = 8000,
     key: str = "doc_id", text: str = "text",
 ) -> Chain:
     """Train a chain on labelled documents, at most ``max_examples``, picked by the hash of their key.
@@ -119,15 +122,16 @@ def train(
     picked = known.orderBy(F.xxhash64(key), key).limit(max_examples)
 
     def start():
-        return lambda keys, texts: [keys, pa.array([features(t) for t in texts], pa.list_(pa.int64()))]
+        return lambda keys, texts: [keys, pa.array([features(t).tobytes() for t in texts])]
 
     chosen = docs.select(key, text).join(F.broadcast(picked.select(key)), key, "left_semi")
-    rows = map_texts(chosen, key, text, "features array<bigint>", start).join(picked, key).toPandas()
+    rows = map_texts(chosen, key, text, "features binary", start).join(picked, key).toPandas()
     if rows.empty:
-        empty = np.zeros(0, np.int64)
+        empty = np.zeros(0, np.int32)
         return Chain(categories, [Model(empty, np.zeros(k + 1, np.float32)) for k in range(len(categories))])
     rows = rows.sort_values(key, ignore_index=True)
-    return Chain.fit(categories, list(rows["features"]), rows[categories].to_numpy(np.float32))
+    sets = [np.frombuffer(ids, np.int32) for ids in rows["features"]]
+    return Chain.fit(categories, sets, rows[categories].to_numpy(np.float32))
 
 
 def score(docs: DataFrame, chain: Chain, key: str = "doc_id", text: str = "text") -> DataFrame:
