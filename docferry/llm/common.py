@@ -39,6 +39,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that it is never broadcast and one plan serves every size."""
+    return df.hint("merge")
+
+
 def words_of(text: Column) -> Column:
     """The words of a text: runs of characters other than blank, tab and line breaks. Null has none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), lambda w: w != "")

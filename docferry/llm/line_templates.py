@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.llm.common import staged
+from docferry.llm.common import growing, staged
 
 LEADING = 2
 STRETCHES = 4
@@ -81,7 +81,7 @@ def drop_recurring_lines(
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     changed = F.col("recurring").isNotNull()
     return (
-        docs.join(found, F.col(key) == F.col("recurring key"), "left")
+        docs.join(growing(found), F.col(key) == F.col("recurring key"), "left")
         .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
         .withColumn("n_dropped", F.when(changed, F.size("recurring")).otherwise(0))
         .withColumn(text, F.when(changed, F.array_join(rest, "\n")).otherwise(F.col(text)))

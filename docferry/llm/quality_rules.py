@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.llm.common import staged, words_of
+from docferry.llm.common import growing, staged, words_of
 
 WINDOW = 8
 HAS_WORD = r"[^\x20\x09-\x0D]"
@@ -148,5 +148,5 @@ def clean(
         ~line.rlike(HAS_WORD) | ~F.array_contains("common lines", normal_hash(line))
     ))
     cleaned = F.when(F.size("common lines") > 0, F.array_join(rest, "\n")).otherwise(F.col(text))
-    joined = docs.join(changes, F.col(key) == F.col("judged key"), "left")
+    joined = docs.join(growing(changes), F.col(key) == F.col("judged key"), "left")
     return joined.where(F.coalesce("kept or not", F.lit(True))).withColumn(text, cleaned).select(docs.columns)

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.llm.common import map_texts, staged
+from docferry.llm.common import growing, map_texts, staged
 
 BITS = 64
 SEED = 42
@@ -143,4 +143,4 @@ def drop_near_duplicates(
     """
     found = near_duplicates(docs, shingle_words, radius, key, text)
     gone = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("gone key")).distinct()
-    return docs.join(gone, F.col(key) == F.col("gone key"), "left_anti")
+    return docs.join(growing(gone), F.col(key) == F.col("gone key"), "left_anti")
