@@ -1,23 +1,8 @@
 """Flatten document versions into typed table rows.
 
-The rule for a column depends only on its output name:
-
-================  ==========================================  ==============
-output column     input                                       when absent
-================  ==========================================  ==============
-id                the document's own id (``ref_id``)          --
-inserted_at       ``created`` (ISO text, UTC)                 null
-updated_at        ``updated``                                 ``run_ts``
-deleted_at        ``deleted``                                 null
-public_address    ``publicAddress``                           null
-cid               canonical form of ``cid``                   null
-content_cid       canonical form of the content identifier    null
-source_cid        raw identifier of the referenced content    null
-dag_size          ``dagSize``                                 0
-peer_id/name      ``peerId`` / ``peerName``                   ``''``
-<x>_id            id of the reference in body field ``<x>``   null
-anything else     the body field of the same name             null
-================  ==========================================  ==============
+The table's specification declares for every column its source, how its text
+is read and what stands in for a missing value; ``flatten`` turns these
+declarations into one projection.
 
 Pins and uploads reference a Content document; their identifier is looked up
 in the Content snapshot at the same cutoff (the whole collection, not only the
@@ -33,7 +18,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.cid import canonical_cid_column
 from docferry.functions.times import iso_timestamp, ts_lit
-from docferry.spec import TableSpec
+from docferry.spec import RUN_TIME, Field, TableSpec
 
 
 def content_lookup(content_snapshot: DataFrame) -> DataFrame:
@@ -56,37 +41,20 @@ def with_content(docs: DataFrame, lookup: DataFrame) -> DataFrame:
     return keyed.join(lookup, "_content_ref", "left")
 
 
-def _ref_columns(spec: TableSpec) -> dict[str, str]:
-    return {ref.column: ref.field for ref in spec.references if ref.field}
-
-
-def column_rule(spec: TableSpec, name: str, run_ts) -> Column:
-    refs = _ref_columns(spec)
-    if name == "id":
-        return F.col("ref_id").try_cast("long")
-    if name == "inserted_at":
-        return iso_timestamp("data_created")
-    if name == "updated_at":
-        return F.coalesce(iso_timestamp("data_updated"), ts_lit(run_ts))
-    if name == "deleted_at":
-        return iso_timestamp("data_deleted")
-    if name == "public_address":
-        return F.col("data_publicAddress")
-    if name == "dag_size":
-        return F.coalesce(F.col("data_dagSize").cast("long"), F.lit(0).cast("long"))
-    if name == "peer_id":
-        return F.coalesce(F.col("data_peerId"), F.lit(""))
-    if name == "peer_name":
-        return F.coalesce(F.col("data_peerName"), F.lit(""))
-    if name == "cid":
-        return canonical_cid_column("data_cid")
-    if name == "content_cid":
-        return F.col("_content_cid") if spec.resolves_content else canonical_cid_column("data_cid")
-    if name == "source_cid":
-        return F.col("_source_cid")
-    if name in refs:
-        return F.col(f"data_{refs[name]}_id").try_cast("long")
-    return F.col(f"data_{name}")
+READERS = {
+    "value": F.col,
+    "time": iso_timestamp,
+    "number": lambda source: F.col(source).try_cast("long"),
+    "identifier": canonical_cid_column,
+}
+
+
+def column_of(field: Field, run_ts) -> Column:
+    """The expression that a field's declaration stands for."""
+    value = READERS[field.read](field.source).cast(field.kind)
+    if field.absent is not None:
+        value = F.coalesce(value, ts_lit(run_ts) if field.absent is RUN_TIME else F.lit(field.absent).cast(field.kind))
+    return value.alias(field.name)
 
 
 def flatten(spec: TableSpec, docs: DataFrame, run_ts, lookup: DataFrame | None = None) -> DataFrame:
@@ -100,9 +68,7 @@ def flatten(spec: TableSpec, docs: DataFrame, run_ts, lookup: DataFrame | None =
         if lookup is None:
             raise ValueError(f"{spec.name} needs a content lookup")
         docs = with_content(docs, lookup)
-    return docs.select(
-        *[column_rule(spec, name, run_ts).cast(kind).alias(name) for name, kind in spec.columns]
-    )
+    return docs.select(*[column_of(field, run_ts) for field in spec.fields])
 
 
 def audit_columns(docs: DataFrame, run_ts) -> DataFrame:

@@ -18,6 +18,7 @@ from docferry.operators.integrity import (
     cascade_delete as cascade, classify, domain_violation, flag_missing_parent, flag_repeated, key_text, null_violation,
 )
 from docferry.plans.migrate import Export, checkpointed
+from docferry.session import new_work_dir
 from docferry.sources.documents import existing_documents, scan_snapshot
 from docferry.spec import ALL_TABLES, BACKUP, UPLOAD, spec_for
 
@@ -38,14 +39,22 @@ def loaded_tables(spark: SparkSession, source_dir: str, cutoff=E, tables=ALL_TAB
     return out
 
 
-def quarantine_invalid_rows(spark: SparkSession, source_dir: str, *, cutoff=E) -> DataFrame:
-    """Rows of the nine tables that break a rule: ``table_name, row_key, rule`` (first failing rule)."""
+def quarantine_invalid_rows(spark: SparkSession, source_dir: str, *, cutoff=E, out_dir: str | None = None) -> DataFrame:
+    """Rows of the nine tables that break a rule: ``table_name, row_key, rule`` (first failing rule).
+
+    Writes each table's valid rows to ``valid/<table>`` and the others, with their rule, to ``rejected/<table>`` in
+    ``out_dir``, by default a new folder under the shared work folder.
+    """
+    out_dir = out_dir or new_work_dir(spark, "quarantine")
     tables = loaded_tables(spark, source_dir, cutoff)
     parts = []
     for spec in ALL_TABLES:
-        ruled = classify(tables[spec.name], spec)
-        parts.append(ruled.where(F.col("_rule").isNotNull()).select(
-            F.lit(spec.name).alias("table_name"), key_text(spec.primary_key).alias("row_key"), F.col("_rule").alias("rule")
+        ruled = checkpointed(classify(tables[spec.name], spec)).withColumnRenamed("_rule", "rule")
+        ruled.where("rule is null").select(*spec.column_names).write.parquet(f"{out_dir}/valid/{spec.name}")
+        rejected = ruled.where("rule is not null").select(*spec.column_names, "rule")
+        rejected.write.parquet(f"{out_dir}/rejected/{spec.name}")
+        parts.append(rejected.select(
+            F.lit(spec.name).alias("table_name"), key_text(spec.primary_key).alias("row_key"), "rule"
         ))
     return _union(parts)
 

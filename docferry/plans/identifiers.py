@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry import settings
 from docferry.functions.cid import canonical_cid_column
-from docferry.operators.flatten import column_rule, flatten
+from docferry.operators.flatten import column_of, flatten
 from docferry.operators.identifiers import canonical_map, legacy_keys, legacy_map, rekey
 from docferry.operators.integrity import repeated_values
 from docferry.plans.migrate import Export, checkpointed
@@ -41,11 +43,8 @@ def approx_distinct_content(spark: SparkSession, source_dir: str, *, rsd: float
 
 def content_raw_snapshot(export: Export, cutoff=E) -> DataFrame:
     """The content table as loaded before canonical forms: ``cid`` is the raw identifier."""
-    snap = export.snapshot(CONTENT, cutoff)
-    return snap.select(*[
-        (F.col("data_cid") if name == "cid" else column_rule(CONTENT, name, cutoff)).cast(kind).alias(name)
-        for name, kind in CONTENT.columns
-    ])
+    fields = [replace(field, read="value") if field.name == "cid" else field for field in CONTENT.fields]
+    return export.snapshot(CONTENT, cutoff).select(*[column_of(field, cutoff) for field in fields])
 
 
 def children_with_raw_cids(export: Export, spec: TableSpec, cutoff=E) -> DataFrame:
@@ -103,5 +102,6 @@ def normalize_content_cids(spark: SparkSession, source_dir: str, *, cutoff=E, ou
     out_dir = out_dir or new_work_dir(spark, "normalize-content-cids")
     for spec in (PIN, UPLOAD):
         rekey(children_with_raw_cids(export, spec, cutoff), "content_cid", mapping).write.parquet(f"{out_dir}/{spec.name}")
-    repeated_values(out, ["cid"]).write.parquet(f"{out_dir}/_collisions")
+    gained = out.where(~F.col("previous_cid").eqNullSafe(F.col("cid"))).select("cid").distinct()
+    repeated_values(out, ["cid"]).join(gained, "cid", "left_semi").write.parquet(f"{out_dir}/_collisions")
     return out

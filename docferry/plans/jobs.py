@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry import settings
+from docferry.functions.times import ts_lit
 from docferry.operators.merge import merge_counts
 from docferry.plans.migrate import (
     Export, Loaded, Merged, checkpointed, full_load_targets, load_tables, merge_tables,
 )
 from docferry.plans.reports import latest_run, reconcile, source_counts, target_counts
 from docferry.session import new_work_dir
-from docferry.sources.archive import archive_extract as write_archive, archive_name, manifest_id
+from docferry.sources.archive import archive_extract as write_archive, archive_name, archived_columns, manifest_id
 from docferry.sources.csv_extract import header_line, read_csv_extract as read_extract, write_csv_extract as write_extract
-from docferry.sources.store import RunStore, Stopwatch, next_run_id, path_exists
+from docferry.sources.store import DEDUPE_MAP, RunStore, Stopwatch, next_run_id
 from docferry.sources.tables import read_ledger
 from docferry.spec import BACKUP, EXPORT_ORDER, MAIN_TABLES, PIN, REQUEST_TABLES, UPLOAD, USER
 
@@ -51,7 +52,7 @@ def load_into(store: RunStore, run_dir: str, export: Export, specs, cutoff, run_
     spark = store.spark
 
     def persist(spec, loaded: Loaded) -> Loaded:
-        store.write_table(run_dir, spec.name, loaded.rows)
+        store.write(loaded.rows, f"{run_dir}/{spec.name}")
         rejected_path = store.write(loaded.rejected, f"{run_dir}/_rejected/{spec.name}")
         return Loaded(store.read_table(run_dir, spec), spark.read.parquet(rejected_path), loaded.candidates)
 
@@ -67,27 +68,30 @@ def load_report(loaded: dict[str, Loaded], specs) -> DataFrame:
     ])
 
 
+def table_paths(run_dir: str, specs) -> dict[str, str]:
+    return {spec.name: f"{run_dir}/{spec.name}" for spec in specs}
+
+
 def migrate_full(spark: SparkSession, source_dir: str, *, cutoff=E, run_ts=None, store_root: str | None = None,
-                 specs=MAIN_TABLES, record: bool = True) -> DataFrame:
-    """Snapshot, flatten, validate and load ``specs`` at ``cutoff``, parents first; seed the ledger.
+                 specs=MAIN_TABLES) -> DataFrame:
+    """Snapshot, flatten, validate and load ``specs`` at ``cutoff``, parents first; record the run in the ledger.
 
     Returns ``table_name, loaded, rejected`` per table.
     """
     store = _store(spark, store_root)
     watch = Stopwatch()
     run_id = next_run_id(store.read_ledger())
-    run_dir = store.run_dir(f"run-{run_id}")
+    run_dir = store.new_run_dir(run_id)
     loaded = load_into(store, run_dir, Export(spark, source_dir, materialize=checkpointed), specs, cutoff, run_ts)
-    if record:
-        store.append_ledger(run_id, f"run-{run_id}", watch.millis(), None, cutoff)
+    store.publish(run_id, table_paths(run_dir, specs))
+    store.append_ledger(run_id, f"run-{run_id}", watch.millis(), None, cutoff)
     return load_report(loaded, specs)
 
 
 def migrate_full_pin_requests(spark: SparkSession, source_dir: str, *, cutoff=E, run_ts=None,
                               store_root: str | None = None) -> DataFrame:
-    """Full load of the request layer (pin_request, pin_sync_request), which replaces the main tables."""
-    return migrate_full(spark, source_dir, cutoff=cutoff, run_ts=run_ts, store_root=store_root,
-                        specs=REQUEST_TABLES, record=False)
+    """Full load of the request layer (pin_request, pin_sync_request). It may share a store with the main tables."""
+    return migrate_full(spark, source_dir, cutoff=cutoff, run_ts=run_ts, store_root=store_root, specs=REQUEST_TABLES)
 
 
 # ---- incremental merge ------------------------------------------------------------------------
@@ -103,10 +107,18 @@ def merge_into(store: RunStore, run_dir: str, export: Export, targets: dict[str,
         return Merged(merged.spec, spark.read.parquet(path), merged.delta, spark.read.parquet(rejected))
 
     def keep_map(df: DataFrame) -> DataFrame:
-        path = store.write(df, f"{run_dir}/_maps/upload_dedupe")
+        path = store.write(df, f"{run_dir}/_maps/{DEDUPE_MAP}")
         return spark.read.parquet(path)
 
-    return merge_tables(export, targets, specs, start, end, run_ts, on_merged=persist, materialize=keep_map)
+    return merge_tables(export, targets, specs, start, end, run_ts, on_merged=persist, materialize=keep_map,
+                        earlier_discards=store.dedupe_maps() if UPLOAD in specs else None)
+
+
+def publish_merge(store: RunStore, run_id: int, run_dir: str, specs) -> None:
+    paths = table_paths(run_dir, specs)
+    if UPLOAD in specs:
+        paths[DEDUPE_MAP] = f"{run_dir}/_maps/{DEDUPE_MAP}"
+    store.publish(run_id, paths)
 
 
 def merge_report(merged: dict[str, Merged], targets: dict[str, DataFrame], specs) -> DataFrame:
@@ -125,24 +137,22 @@ def migrate_incremental(spark: SparkSession, source_dir: str, *, start=E, end=F_
                         store_root: str | None = None, specs=MAIN_TABLES) -> DataFrame:
     """Stage the window ``[start, end)`` of ``specs`` and merge each table under its policy.
 
-    The targets are the store's latest run; a store without runs is first
-    loaded in full at ``start``. Every merged table goes to a new run folder and
-    the run is published by appending its ledger row last, so either all
-    tables of the run become visible or none. Returns ``table_name,
+    The targets are the store's current tables; a store that lacks one of them
+    is first loaded in full at ``start``. Every merged table goes to a new run
+    folder and the run is published by appending its ledger row last, so either
+    all tables of the run become visible or none. Returns ``table_name,
     delta_rows, inserted, applied, kept, final_rows``.
     """
     store = _store(spark, store_root)
-    export = Export(spark, source_dir, materialize=checkpointed)
-    ledger = store.read_ledger()
-    base_id = next_run_id(ledger) - 1
-    if base_id == 0 or not path_exists(spark, store.run_dir(f"run-{base_id}")):
-        base_id = next_run_id(ledger)
-        load_into(store, store.run_dir(f"run-{base_id}"), export, specs, start)
-        store.append_ledger(base_id, f"run-{base_id}", 0, None, start)
-    targets = {s.name: store.read_table(store.run_dir(f"run-{base_id}"), s) for s in specs}
+    if any(store.current(spec) is None for spec in specs):
+        migrate_full(spark, source_dir, cutoff=start, store_root=store.root, specs=specs)
+    targets = {spec.name: store.current(spec) for spec in specs}
     watch = Stopwatch()
-    run_id = base_id + 1
-    merged = merge_into(store, store.run_dir(f"run-{run_id}"), export, targets, specs, start, end, run_ts)
+    run_id = next_run_id(store.read_ledger())
+    run_dir = store.new_run_dir(run_id)
+    export = Export(spark, source_dir, materialize=checkpointed)
+    merged = merge_into(store, run_dir, export, targets, specs, start, end, run_ts)
+    publish_merge(store, run_id, run_dir, specs)
     store.append_ledger(run_id, f"run-{run_id}", watch.millis(), start, end)
     return merge_report(merged, targets, specs)
 
@@ -183,7 +193,7 @@ def write_csv_extract(spark: SparkSession, source_dir: str, *, cutoff=E, out_dir
 def read_csv_extract(spark: SparkSession, source_dir: str, *, cutoff=E, out_dir: str | None = None) -> DataFrame:
     """Read back the upload extract of an export run, binding columns by position."""
     out_dir = out_dir or new_work_dir(spark, "export")
-    export_tables(spark, source_dir, out_dir, [UPLOAD], cutoff).collect()
+    write_extract(Export(spark, source_dir).flatten_at(UPLOAD, cutoff), f"{out_dir}/upload", UPLOAD)
     return read_extract(spark, f"{out_dir}/upload", UPLOAD)
 
 
@@ -216,6 +226,7 @@ def archive_extract(spark: SparkSession, source_dir: str, *, start=E, end=F_END,
     """Archive a window's extract of the main tables under ``migration-<end ms>``; return the manifest."""
     root = archive_root or new_work_dir(spark, "archive")
     tables = window_extract(Export(spark, source_dir), MAIN_TABLES, start, end)
+    tables = {name: checkpointed(df) for name, df in tables.items()}
     manifest = write_archive(tables, MAIN_TABLES, root, end)
     path = f"{root}/_manifests/{int(datetime.now().timestamp() * 1000)}"
     manifest.write.parquet(path)
@@ -224,13 +235,19 @@ def archive_extract(spark: SparkSession, source_dir: str, *, start=E, end=F_END,
 
 def redact_sensitive_columns(spark: SparkSession, source_dir: str, *, start=E, end=F_END,
                              archive_root: str | None = None) -> DataFrame:
-    """The columns each archived main table keeps, read from the archived files' header lines."""
-    root = archive_root or new_work_dir(spark, "archive")
-    archive_extract(spark, source_dir, start=start, end=end, archive_root=root)
+    """The columns that archived main tables keep.
+
+    Archives the tables only if the caller gives a folder, and then lists the columns that the files hold.
+    """
+    if archive_root:
+        archive_extract(spark, source_dir, start=start, end=end, archive_root=archive_root)
     rows = []
     for spec in MAIN_TABLES:
-        header = spark.read.option("header", "true").csv(f"{root}/{archive_name(end)}/{spec.name}").columns
-        rows.append((spec.name, ",".join(header)))
+        columns = archived_columns(spec)
+        if archive_root:
+            files = f"{archive_root}/{archive_name(end)}/{spec.name}"
+            columns = spark.read.option("header", "true").csv(files).columns
+        rows.append((spec.name, ",".join(columns)))
     return spark.createDataFrame(rows, "table_name string, columns string")
 
 
@@ -245,6 +262,7 @@ def catch_up(spark: SparkSession, source_dir: str, *, end=settings.CATCH_UP_END,
     tables of that run when present, else a full load at the window start.
     The ledger row is appended only after every table is written; a stop
     before that leaves the ledger as it was, so a rerun repeats the window.
+    Each attempt has its own folder, in the store and in the archive.
     Returns the appended ledger row.
     """
     store = _store(spark, store_root)
@@ -255,20 +273,59 @@ def catch_up(spark: SparkSession, source_dir: str, *, end=settings.CATCH_UP_END,
     run_id = 1 if last is None else int(last["id"]) + 1
     export = Export(spark, source_dir, materialize=checkpointed)
     watch = Stopwatch()
-    previous = store.run_dir(f"run-{last['id']}") if last else None
-    if previous and path_exists(spark, previous):
-        targets = {s.name: store.read_table(previous, s) for s in MAIN_TABLES}
+    current = {s.name: store.current(s) for s in MAIN_TABLES}
+    if all(table is not None for table in current.values()):
+        targets = current
     elif start is None:
         targets = {s.name: spark.createDataFrame([], s.schema) for s in MAIN_TABLES}
     else:
         targets = full_load_targets(export, MAIN_TABLES, start, materialize=checkpointed)
-    run_dir = store.run_dir(f"run-{run_id}")
+    run_dir = store.new_run_dir(run_id)
     merged = merge_into(store, run_dir, export, targets, MAIN_TABLES, start, end, run_ts)
     duration = watch.millis()
-    manifest = write_archive(window_extract(export, MAIN_TABLES, start, end, run_ts), MAIN_TABLES,
-                             archive_root or f"{store.root}/archive", end)
+    extract = {name: checkpointed(df) for name, df in window_extract(export, MAIN_TABLES, start, end, run_ts).items()}
+    attempt = run_dir.rsplit("/", 1)[-1]
+    manifest = write_archive(extract, MAIN_TABLES, f"{archive_root or f'{store.root}/archive'}/{attempt}", end)
     cid = manifest_id(manifest.collect())
+    publish_merge(store, run_id, run_dir, MAIN_TABLES)
     appended = store.append_ledger(run_id, cid, duration, start, end)
     tables = {name: m.result for name, m in merged.items()}
     reconcile(source_counts(export, end), target_counts(tables, end), end).write.parquet(f"{run_dir}/_reports/reconcile")
     return appended
+
+
+# ---- reading the tables of a store --------------------------------------------------------------
+
+def current_tables(spark: SparkSession, source_dir: str, *, start=E, end=F_END, store_root: str | None = None) -> DataFrame:
+    """Migrate both layers into one store, merge a window into the main tables, and read every table by its name.
+
+    Returns ``table_name, as_of`` (end of the last run that covers the table), ``header`` and ``rows``.
+    """
+    store = _store(spark, store_root)
+    migrate_full(spark, source_dir, cutoff=start, store_root=store.root)
+    migrate_full_pin_requests(spark, source_dir, cutoff=start, store_root=store.root)
+    migrate_incremental(spark, source_dir, start=start, end=end, store_root=store.root)
+    ends = {row["id"]: row["dump_ended_at"] for row in store.read_ledger().collect()}  # one row per run
+    return _union([
+        store.current(spec).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(spec.name).alias("table_name"),
+            F.lit(ends[store.published(spec.name)[0][0]]).cast("timestamp").alias("as_of"),
+            F.lit(",".join(store.current(spec).columns)).alias("header"),
+            "rows",
+        )
+        for spec in (*MAIN_TABLES, *REQUEST_TABLES)
+    ])
+
+
+def migrate_successive_windows(spark: SparkSession, source_dir: str, *, cutoffs=(E, F_END, settings.CATCH_UP_END),
+                               store_root: str | None = None) -> DataFrame:
+    """Take both layers through successive windows in one store; the counts of ``migrate_incremental`` per window."""
+    store = _store(spark, store_root)
+    for specs in (MAIN_TABLES, REQUEST_TABLES):
+        migrate_full(spark, source_dir, cutoff=cutoffs[0], store_root=store.root, specs=specs)
+    reports = []
+    for start, end in zip(cutoffs, cutoffs[1:]):
+        for specs in (MAIN_TABLES, REQUEST_TABLES):
+            report = migrate_incremental(spark, source_dir, start=start, end=end, store_root=store.root, specs=specs)
+            reports.append(report.select(ts_lit(end).alias("window_end"), "*"))
+    return _union(reports)

@@ -64,8 +64,15 @@ class Export:
     def flatten_window(self, spec: TableSpec, start, end, run_ts=None) -> DataFrame:
         """Table rows of the documents changed in ``[start, end)`` (``run_ts`` defaults to ``end``)."""
         run_ts = end if run_ts is None else run_ts
-        lookup = self.lookup(end) if spec.resolves_content else None
-        return flatten(spec, self.changes(spec, start, end), run_ts, lookup)
+        changes = self.changes(spec, start, end)
+        if not spec.resolves_content:
+            return flatten(spec, changes, run_ts)
+        if start is None:
+            return flatten(spec, changes, run_ts, self.lookup(end))
+        # Only the referenced content is ranked and converted: a window refers to a small part of it.
+        wanted = changes.select(F.col("data_content_id").alias("ref_id")).where("ref_id is not null").distinct()
+        referenced = self.docs(CONTENT).join(wanted, "ref_id", "left_semi")
+        return flatten(spec, changes, run_ts, content_lookup(scan_snapshot(referenced, end)))
 
 
 def refuse_orphans(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame | None]:
@@ -203,14 +210,29 @@ def merge_table(export: Export, spec: TableSpec, target: DataFrame, start, end,
     return Merged(spec, with_actions, delta, rejected)
 
 
+def with_earlier_discards(current: DataFrame | None, earlier: DataFrame | None, uploads: DataFrame) -> DataFrame | None:
+    """The dedupe map of a run, completed by those of earlier runs.
+
+    The latest run that discarded an id decides. Ids that are upload rows by now need no map.
+    """
+    if earlier is None:
+        return current
+    if current is not None:
+        earlier = earlier.join(current.select("discarded_id"), "discarded_id", "left_anti")
+    latest = earlier.groupBy("discarded_id").agg(F.max_by("surviving_id", "run_id").alias("surviving_id"))
+    latest = latest.join(uploads.select(F.col("id").alias("discarded_id")), "discarded_id", "left_anti")
+    return latest if current is None else current.select("discarded_id", "surviving_id").unionByName(latest)
+
+
 def merge_tables(export: Export, targets: dict[str, DataFrame], specs, start, end, run_ts=None,
-                 on_merged=None, materialize=None) -> dict[str, Merged]:
+                 on_merged=None, materialize=None, earlier_discards: DataFrame | None = None) -> dict[str, Merged]:
     """Merge one change window into every table of ``specs``, in order.
 
     ``on_merged(merged)`` may persist a table and return a replacement that
     later tables are checked against (parents are checked in merged form).
     ``materialize`` is applied to the upload dedupe map, which the upload and
-    backup merges both read.
+    backup merges both read. ``earlier_discards`` are the dedupe maps of
+    earlier runs, for backups of uploads that were discarded then.
     """
     results: dict[str, Merged] = {}
     dedupe_map = None
@@ -221,7 +243,10 @@ def merge_tables(export: Export, targets: dict[str, DataFrame], specs, start, en
             dedupe_map = materialize(dedupe_map)
     for spec in specs:
         parents = {name: m.result for name, m in results.items()}
-        merged = merge_table(export, spec, targets[spec.name], start, end, run_ts, parents, dedupe_map)
+        discards = dedupe_map
+        if spec.name == BACKUP.name:
+            discards = with_earlier_discards(dedupe_map, earlier_discards, parents[UPLOAD.name])
+        merged = merge_table(export, spec, targets[spec.name], start, end, run_ts, parents, discards)
         if on_merged is not None:
             merged = on_merged(merged)
         results[spec.name] = merged

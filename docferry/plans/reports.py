@@ -17,6 +17,7 @@ from docferry.plans.migrate import (
     Export, checkpointed, full_load_targets, materialize_merged, merge_tables,
 )
 from docferry.plans.tables import merged_window
+from docferry.session import new_work_dir
 from docferry.sources.documents import distinct_versions, read_export
 from docferry.sources.tables import read_counters, read_ledger
 from docferry.spec import (
@@ -55,10 +56,17 @@ def fill_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
     return content.unionByName(peers)
 
 
-def refs_to_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every version's references as bigint keys, flagged when required."""
+def refs_to_keys(spark: SparkSession, source_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Every version's references as bigint keys, flagged when required.
+
+    Versions that lack a required reference are written to ``missing_required`` in ``out_dir``, by default a new
+    folder under the shared work folder.
+    """
     specs = (AUTH_KEY, PIN, UPLOAD, PIN_SYNC_REQUEST, BACKUP)
-    return _union([reference_keys(distinct_versions(read_export(spark, source_dir, s)), s) for s in specs])
+    keys = _union([reference_keys(distinct_versions(read_export(spark, source_dir, s)), s) for s in specs])
+    out_dir = out_dir or new_work_dir(spark, "reference-keys")
+    missing_required_references(keys).write.parquet(f"{out_dir}/missing_required")
+    return keys
 
 
 def missing_required_references(keys: DataFrame) -> DataFrame:
@@ -149,8 +157,8 @@ def metric_increments(spark: SparkSession, source_dir: str, run_time) -> DataFra
 def update_metrics(spark: SparkSession, source_dir: str, *, run_time=F_END, out_dir: str | None = None) -> DataFrame:
     """Advance each counter by the documents created since its own watermark; idle counters keep theirs.
 
-    When ``out_dir`` is given, the full counter table (other keys unchanged)
-    is saved there.
+    The full counter table (other keys unchanged) is saved to ``out_dir``, by
+    default a new folder under the shared work folder.
     """
     inc = metric_increments(spark, source_dir, run_time)
     out = inc.select(
@@ -159,14 +167,13 @@ def update_metrics(spark: SparkSession, source_dir: str, *, run_time=F_END, out_
         F.when(F.col("added") > 0, ts_lit(run_time)).otherwise(F.col("updated")).alias("updated"),
         "added",
     )
-    if out_dir:
-        stored = read_counters(spark, source_dir)
-        changed = out.select("key", F.col("value").alias("_v"), F.col("updated").alias("_u"))
-        saved = stored.join(changed, "key", "left").select(
-            "key", F.coalesce("_v", "value").alias("value"), F.coalesce("_u", "updated").alias("updated")
-        )
-        missing = out.join(stored, "key", "left_anti").select("key", "value", "updated")
-        saved.unionByName(missing).write.parquet(out_dir)
+    stored = read_counters(spark, source_dir)
+    changed = out.select("key", F.col("value").alias("_v"), F.col("updated").alias("_u"))
+    saved = stored.join(changed, "key", "left").select(
+        "key", F.coalesce("_v", "value").alias("value"), F.coalesce("_u", "updated").alias("updated")
+    )
+    missing = out.join(stored, "key", "left_anti").select("key", "value", "updated")
+    saved.unionByName(missing).write.parquet(out_dir or new_work_dir(spark, "counters"))
     return out
 
 

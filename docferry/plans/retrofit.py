@@ -55,11 +55,16 @@ def rebuild_backups(backups: DataFrame, upload_ids: DataFrame) -> DataFrame:
     return distinct_on(pointed, ["url"], [F.col("id").asc()]).select(*BACKUP.column_names)
 
 
-def retrofit_backups(spark: SparkSession, source_dir: str, *, cutoff=E) -> DataFrame:
-    """The backup table rebuilt so urls are unique and every backup points at a surviving upload."""
+def retrofit_backups(spark: SparkSession, source_dir: str, *, cutoff=E, out_dir: str | None = None) -> DataFrame:
+    """The backup table rebuilt so urls are unique and every backup points at a surviving upload.
+
+    Keeps the table as it was under ``backup_safe`` in ``out_dir``, by default a new folder, and reads that copy.
+    """
     export = Export(spark, source_dir)
+    safe = f"{out_dir or new_work_dir(spark, 'retrofit-backups')}/{BACKUP.name}_safe"
+    export.flatten_at(BACKUP, cutoff).write.mode("errorifexists").parquet(safe)
     _, mapping = rebuild_uploads(export.flatten_at(UPLOAD, cutoff))
-    return rebuild_backups(export.flatten_at(BACKUP, cutoff), mapping)
+    return rebuild_backups(spark.read.parquet(safe), mapping)
 
 
 def retrofit_constraints(spark: SparkSession, source_dir: str, *, cutoff=E, out_dir: str | None = None) -> DataFrame:

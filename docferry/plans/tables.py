@@ -13,6 +13,7 @@ from docferry import settings
 from docferry.plans.migrate import (
     Export, checkpointed, full_load_targets, materialize_merged, merge_parents, merge_tables,
 )
+from docferry.session import new_work_dir
 from docferry.sources.documents import read_export, scan_changes, scan_snapshot
 from docferry.spec import (
     AUTH_KEY, BACKUP, CONTENT, MAIN_TABLES, PIN, PIN_LOCATION, PIN_REQUEST, PIN_SYNC_REQUEST, REQUEST_TABLES, UPLOAD,
@@ -91,10 +92,12 @@ def layer_of(spec: TableSpec):
     return REQUEST_TABLES if spec in REQUEST_TABLES else MAIN_TABLES
 
 
-def merged_window(spark: SparkSession, source_dir: str, table: TableSpec | str, *, start=E, end=F_END, run_ts=None):
+def merged_window(spark: SparkSession, source_dir: str, table: TableSpec | str, *, start=E, end=F_END, run_ts=None,
+                  keep_map=checkpointed):
     """Merge results of one window for ``table`` and the parents it is checked against.
 
     Targets are the rows a full load at ``start`` keeps (lazily computed).
+    ``keep_map`` stores the map of discarded upload ids and returns the stored copy.
     """
     spec = spec_for(table) if isinstance(table, str) else table
     export = Export(spark, source_dir, materialize=checkpointed)
@@ -106,7 +109,7 @@ def merged_window(spark: SparkSession, source_dir: str, table: TableSpec | str,
     ]
     targets = full_load_targets(export, load_specs, start, materialize=checkpointed)
     on_merged = materialize_merged(checkpointed) if len(specs) > 1 else None
-    return merge_tables(export, targets, specs, start, end, run_ts, on_merged=on_merged, materialize=checkpointed)
+    return merge_tables(export, targets, specs, start, end, run_ts, on_merged=on_merged, materialize=keep_map)
 
 
 def merge_table_job(spark, source_dir, table, *, start=E, end=F_END, run_ts=None) -> DataFrame:
@@ -144,9 +147,20 @@ def merge_pin_requests(spark, source_dir, *, start=E, end=F_END, run_ts=None):
     return merge_table_job(spark, source_dir, PIN_REQUEST, start=start, end=end, run_ts=run_ts)
 
 
-def merge_uploads(spark, source_dir, *, start=E, end=F_END, run_ts=None):
-    """Uploads merged on (user_id, source_cid), applied only when strictly newer; ids stay."""
-    return merge_table_job(spark, source_dir, UPLOAD, start=start, end=end, run_ts=run_ts)
+def merge_uploads(spark, source_dir, *, start=E, end=F_END, run_ts=None, out_dir: str | None = None):
+    """Uploads merged on (user_id, source_cid), applied only when strictly newer; ids stay.
+
+    Discarded upload ids and those that replace them are written to ``upload_dedupe`` in ``out_dir``, by default a new
+    folder named merge-uploads under the shared work folder.
+    """
+    path = f"{out_dir or new_work_dir(spark, 'merge-uploads')}/upload_dedupe"
+
+    def keep_map(discards: DataFrame) -> DataFrame:
+        discards.write.parquet(path)
+        return spark.read.parquet(path)
+
+    merged = merged_window(spark, source_dir, UPLOAD, start=start, end=end, run_ts=run_ts, keep_map=keep_map)
+    return merged[UPLOAD.name].result
 
 
 def merge_pin_sync_requests(spark, source_dir, *, start=E, end=F_END, run_ts=None):

@@ -1,9 +1,9 @@
 """Run archives: a run's extract kept under ``migration-<end ms>`` with a manifest.
 
 The manifest has one row per table: its path, row count and an order-free
-digest — the sum, as ``decimal(38,0)``, of a 64-bit prefix of each row's
-SHA-256. Equal row multisets give equal digests whatever the order or
-partitioning, and the sum is computed from per-task partial sums.
+digest: each row's SHA-256 as four 64-bit numbers, each summed over all rows.
+Equal row multisets give equal digests whatever the order, the partitioning
+or the session's time zone, and the sums come from per-task partial sums.
 Columns marked sensitive are left out of the archive.
 """
 
@@ -29,16 +29,25 @@ def archived_columns(spec: TableSpec) -> list[str]:
 
 
 def row_digest(df: DataFrame) -> DataFrame:
-    """One row: ``rows`` and the order-free ``digest`` of ``df``."""
-    row_hash = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-    as_number = F.conv(F.substring(row_hash, 1, 16), 16, 10).cast("decimal(38,0)")
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(as_number).alias("_sum")).select(
-        "rows", F.concat(F.lit("sha256-sum:"), F.coalesce(F.col("_sum").cast("string"), F.lit("0"))).alias("digest")
-    )
+    """One row: ``rows`` and the order-free ``digest`` of ``df``. Times count to the microsecond."""
+    typed = [
+        (F.unix_micros(name) if kind == "timestamp" else F.col(name)).alias(name) for name, kind in df.dtypes
+    ]
+    row_hash = F.sha2(F.to_json(F.struct(*typed), {"ignoreNullFields": "false"}), 256)
+    hashed = df.select(row_hash.alias("hash"))
+    sums = [
+        F.sum(F.conv(F.substring("hash", 16 * i + 1, 16), 16, 10).cast("decimal(20,0)").cast("decimal(38,0)"))
+        for i in range(4)
+    ]
+    text = F.concat_ws("-", *[F.coalesce(total.cast("string"), F.lit("0")) for total in sums])
+    return hashed.agg(F.count(F.lit(1)).alias("rows"), F.concat(F.lit("sha256-sums:"), text).alias("digest"))
 
 
 def archive_extract(tables: dict[str, DataFrame], specs, root: str, end) -> DataFrame:
-    """Write each table (sensitive columns left out) under ``root/migration-<end ms>/<table>``; return the manifest."""
+    """Write each table (sensitive columns left out) under ``root/migration-<end ms>/<table>``; return the manifest.
+
+    Each table is read twice, for the files and for the digest, and so should be a stored one.
+    """
     name = archive_name(end)
     parts = []
     for spec in specs:

@@ -1,34 +1,42 @@
-"""The run store: one folder per run, and an append-only ledger that publishes runs.
+"""The run store: one folder per attempt at a run, and an append-only ledger that publishes runs.
 
 Layout under the store root::
 
-    runs/<run>/<table>/            merged or loaded table (Parquet)
-    runs/<run>/_rejected/<table>/  rows a rule refused, with the rule
-    runs/<run>/_maps/<name>/       side outputs such as the upload dedupe map
-    ledger/                        one row per completed run (Parquet, append)
-
-Each run writes its tables into a fresh folder and never overwrites a path it
-reads. The ledger row is appended last: readers follow the ledger, so a run
-that stops before the append leaves the previous state in place and the next
-run repeats the same window. One writer at a time is assumed.
+    runs/run-<id>-<attempt>/<table>/            merged or loaded table (Parquet)
+    runs/run-<id>-<attempt>/_rejected/<table>/  rows a rule refused, with the rule
+    runs/run-<id>-<attempt>/_maps/<name>/       side outputs such as the upload dedupe map
+    published/                                  where each run left its tables
+    ledger/                                     one row per completed run (Parquet, append)
+
+An attempt writes into a folder of its own and never overwrites anything. It
+lists its tables under ``published`` and then appends its ledger row: readers
+only follow runs in the ledger, so an attempt that stops before that changes
+nothing that is read, and the next one repeats the run. One writer at a time
+is assumed.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.times import as_instant
-from docferry.spec import TableSpec
+from docferry.spec import TableSpec, spec_for
 
 LEDGER_SCHEMA = (
     "id bigint, cid string, duration bigint, dump_started_at timestamp, dump_ended_at timestamp, inserted_at timestamp"
 )
 
 
+PUBLISHED_SCHEMA = "run_id bigint, table_name string, path string, published_at timestamp"
+DEDUPE_MAP = "upload_dedupe"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system (not the driver's local disk)."""
     jvm = spark.sparkContext._jvm
@@ -46,19 +54,47 @@ class RunStore:
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"
 
-    def run_dir(self, run_name: str) -> str:
-        return f"{self.root}/runs/{run_name}"
+    def new_run_dir(self, run_id: int) -> str:
+        """A fresh folder for one attempt at a run."""
+        return f"{self.root}/runs/run-{run_id}-{uuid.uuid4().hex[:12]}"
 
-    def write(self, df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-        df.write.mode(mode).parquet(path)
+    def write(self, df: DataFrame, path: str) -> str:
+        df.write.mode("errorifexists").parquet(path)
         return path
 
-    def write_table(self, run_dir: str, name: str, df: DataFrame) -> str:
-        return self.write(df, f"{run_dir}/{name}")
-
     def read_table(self, run_dir: str, spec: TableSpec) -> DataFrame:
         return self.spark.read.parquet(f"{run_dir}/{spec.name}").select(*spec.column_names)
 
+    def publish(self, run_id: int, paths: dict[str, str]) -> None:
+        """List where a run left its tables. They become current with the run's ledger row."""
+        now = datetime.now(timezone.utc)
+        rows = [(int(run_id), name, path, now) for name, path in paths.items()]
+        listed = self.spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1)
+        listed.write.mode("append").parquet(f"{self.root}/published")
+
+    def published(self, name: str) -> list[tuple[int, str]]:
+        """Run and path of every published state of a table, the latest first. One row per run."""
+        if not path_exists(self.spark, f"{self.root}/published"):
+            return []
+        runs = self.read_ledger().select(F.col("id").alias("run_id")).distinct()
+        listed = self.spark.read.parquet(f"{self.root}/published").where(F.col("table_name") == name)
+        latest = listed.join(runs, "run_id").groupBy("run_id").agg(F.max_by("path", "published_at").alias("path"))
+        return [(row["run_id"], row["path"]) for row in latest.orderBy(F.desc("run_id")).collect()]
+
+    def current(self, table: TableSpec | str) -> DataFrame | None:
+        """The rows of a table as the last run that covers it left them, or None before the first."""
+        spec = spec_for(table) if isinstance(table, str) else table
+        states = self.published(spec.name)
+        return self.spark.read.parquet(states[0][1]).select(*spec.column_names) if states else None
+
+    def dedupe_maps(self) -> DataFrame | None:
+        """Upload ids that earlier runs discarded, with the run (``run_id``), or None."""
+        maps = [
+            self.spark.read.parquet(path).select("discarded_id", "surviving_id", F.lit(run).alias("run_id"))
+            for run, path in self.published(DEDUPE_MAP)
+        ]
+        return reduce(DataFrame.unionByName, maps) if maps else None
+
     def read_ledger(self) -> DataFrame:
         if not path_exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)

@@ -6,13 +6,49 @@ an ordered list of specs, so adding or changing a table is a data change.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from docferry import settings
 
 
+@dataclass(frozen=True)
+class Field:
+    """A table column and where its values come from.
+
+    ``source`` is a column of the exported documents, or of the content lookup joined to them. ``read`` names how its
+    text becomes the column: ``value`` (as it is), ``time`` (ISO text), ``number`` (a document id) or ``identifier``
+    (canonical content identifier). ``absent`` replaces a missing value; ``RUN_TIME`` stands for the time of the run.
+    """
+
+    name: str
+    kind: str
+    source: str
+    read: str = "value"
+    absent: object = None
+
+
+RUN_TIME = object()
+
+ID = Field("id", "bigint", "ref_id", "number")
+INSERTED_AT = Field("inserted_at", "timestamp", "data_created", "time")
+UPDATED_AT = Field("updated_at", "timestamp", "data_updated", "time", RUN_TIME)
+DELETED_AT = Field("deleted_at", "timestamp", "data_deleted", "time")
+# Identifier of the referenced content document, in canonical form and as it was spelled.
+CONTENT_CID = Field("content_cid", "string", "_content_cid")
+SOURCE_CID = Field("source_cid", "string", "_source_cid")
+
+
+def text(name: str, source: str | None = None, absent: str | None = None) -> Field:
+    return Field(name, "string", f"data_{source or name}", absent=absent)
+
+
+def link(name: str, source: str) -> Field:
+    """The id of the document that reference field ``source`` points at."""
+    return Field(name, "bigint", f"data_{source}_id", "number")
+
+
 @dataclass(frozen=True)
 class Reference:
     """A foreign key: ``column`` holds the id of a ``parent`` row (its ``parent_column``).
@@ -53,7 +89,7 @@ class TableSpec:
     name: str
     collection: str
     export: str
-    columns: tuple[tuple[str, str], ...]
+    fields: tuple[Field, ...]
     nullable: frozenset[str]
     primary_key: tuple[str, ...]
     merge: MergePolicy
@@ -63,7 +99,11 @@ class TableSpec:
     sensitive: tuple[str, ...] = ()
     change_indexed: bool = True
     resolves_content: bool = False
-    body_fields: tuple[str, ...] = field(default=())
+
+    @property
+    def columns(self) -> list[tuple[str, str]]:
+        """Name and type of each column, in order."""
+        return [(f.name, f.kind) for f in self.fields]
 
     @property
     def column_names(self) -> list[str]:
@@ -96,9 +136,9 @@ USER = TableSpec(
     name="user",
     collection="User",
     export="user_docs",
-    columns=(
-        ("id", "bigint"), ("name", "string"), ("picture", "string"), ("email", "string"), ("issuer", "string"),
-        ("github", "string"), ("public_address", "string"), ("inserted_at", "timestamp"), ("updated_at", "timestamp"),
+    fields=(
+        ID, text("name"), text("picture"), text("email"), text("issuer"), text("github"),
+        text("public_address", "publicAddress"), INSERTED_AT, UPDATED_AT,
     ),
     nullable=frozenset({"picture", "github"}),
     primary_key=("id",),
@@ -110,7 +150,10 @@ CONTENT = TableSpec(
     name="content",
     collection="Content",
     export="content_docs",
-    columns=(("cid", "string"), ("dag_size", "bigint"), ("inserted_at", "timestamp"), ("updated_at", "timestamp")),
+    fields=(
+        Field("cid", "string", "data_cid", "identifier"), Field("dag_size", "bigint", "data_dagSize", absent=0),
+        INSERTED_AT, UPDATED_AT,
+    ),
     nullable=frozenset({"dag_size"}),
     primary_key=("cid",),
     merge=MergePolicy("upsert", ("cid",), ("dag_size", "updated_at")),
@@ -120,7 +163,9 @@ PIN_LOCATION = TableSpec(
     name="pin_location",
     collection="PinLocation",
     export="pin_location_docs",
-    columns=(("id", "bigint"), ("peer_id", "string"), ("peer_name", "string"), ("region", "string")),
+    fields=(
+        ID, text("peer_id", "peerId", absent=""), text("peer_name", "peerName", absent=""), text("region"),
+    ),
     nullable=frozenset({"peer_name", "region"}),
     primary_key=("id",),
     merge=MergePolicy("upsert", ("id",), ("peer_id", "peer_name", "region")),
@@ -131,9 +176,8 @@ AUTH_KEY = TableSpec(
     name="auth_key",
     collection="AuthToken",
     export="auth_token_docs",
-    columns=(
-        ("id", "bigint"), ("name", "string"), ("secret", "string"), ("user_id", "bigint"),
-        ("inserted_at", "timestamp"), ("updated_at", "timestamp"), ("deleted_at", "timestamp"),
+    fields=(
+        ID, text("name"), text("secret"), link("user_id", "user"), INSERTED_AT, UPDATED_AT, DELETED_AT,
     ),
     nullable=frozenset({"deleted_at"}),
     primary_key=("id",),
@@ -146,9 +190,8 @@ PIN = TableSpec(
     name="pin",
     collection="Pin",
     export="pin_docs",
-    columns=(
-        ("id", "bigint"), ("status", "string"), ("content_cid", "string"), ("pin_location_id", "bigint"),
-        ("inserted_at", "timestamp"), ("updated_at", "timestamp"),
+    fields=(
+        ID, text("status"), CONTENT_CID, link("pin_location_id", "location"), INSERTED_AT, UPDATED_AT,
     ),
     nullable=frozenset(),
     primary_key=("id",),
@@ -165,10 +208,9 @@ UPLOAD = TableSpec(
     name="upload",
     collection="Upload",
     export="upload_docs",
-    columns=(
-        ("id", "bigint"), ("user_id", "bigint"), ("auth_key_id", "bigint"), ("content_cid", "string"),
-        ("source_cid", "string"), ("type", "string"), ("name", "string"), ("inserted_at", "timestamp"),
-        ("updated_at", "timestamp"), ("deleted_at", "timestamp"),
+    fields=(
+        ID, link("user_id", "user"), link("auth_key_id", "authToken"), CONTENT_CID, SOURCE_CID, text("type"),
+        text("name"), INSERTED_AT, UPDATED_AT, DELETED_AT,
     ),
     nullable=frozenset({"auth_key_id", "name", "deleted_at"}),
     primary_key=("id",),
@@ -187,7 +229,9 @@ BACKUP = TableSpec(
     name="backup",
     collection="Backup",
     export="backup_docs",
-    columns=(("id", "bigint"), ("upload_id", "bigint"), ("url", "string"), ("inserted_at", "timestamp")),
+    fields=(
+        ID, link("upload_id", "upload"), text("url"), INSERTED_AT,
+    ),
     nullable=frozenset(),
     primary_key=("id",),
     unique_keys=(("url",),),
@@ -199,9 +243,9 @@ PIN_REQUEST = TableSpec(
     name="pin_request",
     collection="PinRequest",
     export="pin_request_docs",
-    columns=(
-        ("id", "bigint"), ("content_cid", "string"), ("attempts", "int"),
-        ("inserted_at", "timestamp"), ("updated_at", "timestamp"),
+    fields=(
+        ID, Field("content_cid", "string", "data_cid", "identifier"), Field("attempts", "int", "data_attempts"),
+        INSERTED_AT, UPDATED_AT,
     ),
     nullable=frozenset({"attempts"}),
     primary_key=("id",),
@@ -213,7 +257,9 @@ PIN_SYNC_REQUEST = TableSpec(
     name="pin_sync_request",
     collection="PinSyncRequest",
     export="pin_sync_request_docs",
-    columns=(("id", "bigint"), ("pin_id", "bigint"), ("inserted_at", "timestamp")),
+    fields=(
+        ID, link("pin_id", "pin"), INSERTED_AT,
+    ),
     nullable=frozenset(),
     primary_key=("id",),
     merge=MergePolicy("insert_if_absent", ("id",)),

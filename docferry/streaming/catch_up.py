@@ -5,10 +5,11 @@ run in load order (parents first) with ``availableNow``, so a child batch is
 checked against parents that already hold the same arrivals. A batch is
 merged exactly as an incremental run merges a window (latest version per
 document in the batch, the table's conflict policy, parent checks, the upload
-dedupe map for backups) into the table's current version, and written as a
-new version ``tables/<table>/v<batch id>``. The version log is appended after
-the version is written; readers take the highest logged version. A replayed
-batch rewrites its own version, so restarts never duplicate rows.
+dedupe map for backups) into the table's version before it, and written as a
+new version into a folder of its own. The version log is appended after that;
+readers take the highest logged version. A batch that is replayed after a stop
+starts from the same earlier version again, so restarts neither lose nor
+duplicate rows. Refused rows are written apart, per table and batch.
 
 The stream starts after the window end of the ledger's latest run: earlier
 versions are covered by the tables that run produced, which stand in as a
@@ -17,6 +18,7 @@ full load at that time when the store has no tables yet.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +32,8 @@ from docferry.plans.reports import latest_run
 from docferry.session import new_work_dir
 from docferry.sources.store import path_exists
 from docferry.sources.tables import read_ledger
-from docferry.spec import BACKUP, MAIN_TABLES, UPLOAD, TableSpec
-from docferry.streaming.sources import read_changes_stream
+from docferry.spec import BACKUP, CONTENT, MAIN_TABLES, UPLOAD, TableSpec
+from docferry.streaming.sources import change_files, read_changes_stream
 
 LOG_SCHEMA = "table_name string, version bigint, path string"
 
@@ -47,21 +49,19 @@ class VersionedTables:
     def log_path(self) -> str:
         return f"{self.root}/versions"
 
-    def path(self, name: str, version: int) -> str:
-        return f"{self.root}/tables/{name}/v{version}"
-
     def write(self, spec: TableSpec, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(spec.name, version))
-        self.spark.createDataFrame([(spec.name, int(version), self.path(spec.name, version))], LOG_SCHEMA).write.mode(
-            "append"
-        ).parquet(self.log_path)
-
-    def current(self, spec: TableSpec) -> DataFrame:
-        top = (
-            self.spark.read.parquet(self.log_path).where(F.col("table_name") == spec.name)
-            .agg(F.max("version").alias("v")).first()["v"]
-        )
-        return self.spark.read.parquet(self.path(spec.name, top)).select(*spec.column_names)
+        path = f"{self.root}/tables/{spec.name}/v{version}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        row = self.spark.createDataFrame([(spec.name, int(version), path)], LOG_SCHEMA)
+        row.write.mode("append").parquet(self.log_path)
+
+    def current(self, spec: TableSpec, before: int | None = None) -> DataFrame:
+        """The latest version of a table, or the latest that a batch before ``before`` wrote."""
+        log = self.spark.read.parquet(self.log_path).where(F.col("table_name") == spec.name)
+        if before is not None:
+            log = log.where(F.col("version") < before)
+        path = log.agg(F.max_by("path", F.struct("version", "path")).alias("path")).first()["path"]
+        return self.spark.read.parquet(path).select(*spec.column_names)
 
 
 def catch_up_stream(spark: SparkSession, source_dir: str, *, work_dir: str | None = None,
@@ -89,20 +89,22 @@ def catch_up_stream(spark: SparkSession, source_dir: str, *, work_dir: str | Non
             if top is None:
                 return
             end = datetime.fromtimestamp(top / 1e6, tz=timezone.utc) + timedelta(microseconds=1)
-            export = Export(session, source_dir, overrides={spec.name: rows})
-            target = store.current(spec)
+            arrived = session.read.parquet(change_files(source_dir, CONTENT))
+            export = Export(session, source_dir, overrides={CONTENT.name: arrived, spec.name: rows})
+            target = store.current(spec, before=batch_id)
             parents = {
                 ref.parent: store.current(next(s for s in MAIN_TABLES if s.name == ref.parent))
                 for ref in spec.references if ref.enforced
             }
             dedupe = None
             if spec.name == UPLOAD.name:
-                upload_dedupe_map(upload_batch(export, None, end), target).write.mode("overwrite").parquet(
-                    f"{maps_path}/batch={batch_id}"
+                upload_dedupe_map(upload_batch(export, None, end), target).write.parquet(
+                    f"{maps_path}/{batch_id}-{uuid.uuid4().hex[:12]}"
                 )
             if spec.name == BACKUP.name and path_exists(session, maps_path):
-                dedupe = session.read.parquet(maps_path).drop("batch").dropDuplicates(["discarded_id"])
+                dedupe = session.read.parquet(f"{maps_path}/*").dropDuplicates(["discarded_id"])
             merged: Merged = merge_table(export, spec, target, None, end, end, parents, dedupe)
+            merged.rejected.write.parquet(f"{work_dir}/rejected/{spec.name}/{batch_id}-{uuid.uuid4().hex[:12]}")
             store.write(spec, batch_id, merged.result)
 
         return apply

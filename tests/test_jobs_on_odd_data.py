@@ -14,8 +14,9 @@ from tests.compare import data_dir
 def test_incremental_report_is_consistent_with_merges(spark):
     src = data_dir("odd")
     report = {r.table_name: r for r in jobs.migrate_incremental(spark, src).collect()}
-    for r in report.values():
-        assert r.delta_rows == r.inserted + r.applied + r.kept
+    for table in ("user", "upload", "backup"):
+        delta = tables.merged_window(spark, src, table)[table].delta
+        assert report[table].delta_rows == delta.count()
     assert report["upload"].final_rows == tables.merge_uploads(spark, src).count()
     assert report["backup"].final_rows == tables.merge_backups(spark, src).count()
     assert report["user"].kept == 0 and report["backup"].applied == 0
