@@ -98,7 +98,7 @@ class Coder:
             rounds, rest = np.divmod(state, share)
             state = (rounds << np.uint64(SCALE_BITS)) + rest + self.first[places[step]]
             if step % CHECKPOINT_STEPS == 0:
-                saved.append((state, written))
+                saved.append((state.copy(), written))
         states = b"".join(s.astype("<u8").tobytes() for s, _ in reversed(saved))
         offsets = [written - at for _, at in reversed(saved)]
         return states, offsets, b"".join(w.tobytes() for w in reversed(words))
