@@ -9,11 +9,14 @@ blanks, where the cut would not be safe, are encoded whole.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 TOKEN_BYTES = 4
+# The first character after the Latin letters that all versions of Unicode agree on.
+LATIN_END = "\u0220"
 
 
 class PieceEncoder:
@@ -22,8 +25,8 @@ class PieceEncoder:
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_pieces: int = 1_200_000):
         self.encode = encode
         self.max_pieces = max_pieces
-        self.known: dict[str, bytes | None] = {}  # pieces that follow a blank
-        self.starts: dict[str, bytes] = {}  # pieces at the start of a text
+        # Ids of pieces that follow a blank. A piece at the start of a text has a blank before it in its key.
+        self.known: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", ids).tobytes() for ids in self.encode(texts)]
@@ -32,21 +35,33 @@ class PieceEncoder:
         """Encode the pieces that are not known yet. None marks a piece before which a cut may be wrong."""
         if len(self.known) > self.max_pieces:
             self.known = {}
-        if len(self.starts) > self.max_pieces // 4:
-            self.starts = {}
-        starts = list({p[0] for p in cut} - self.starts.keys())
-        self.starts.update(zip(starts, self._ids(starts)))
-        fresh = list(set().union(*(p[1:] for p in cut)) - self.known.keys())
-        safe = [p for p in fresh if p and not p[0].isspace()]
+        fresh = set().union(*cut) - self.known.keys()
         self.known.update(dict.fromkeys(fresh))
-        self.known.update(zip(safe, self._ids([f" {p}" for p in safe])))
+        whole, ended = {}, []
+        for piece in fresh:
+            word = piece.rstrip(".,")
+            if len(word) < len(piece) and word.isalpha() and max(word) < LATIN_END:
+                # A word never shares a token with the stops after it.
+                ended.append((piece, word, piece[len(word) :]))
+                if self.known.get(word) is None:
+                    whole[word] = f" {word}"
+            elif piece[:1] == " ":
+                whole[piece] = piece[1:]
+            elif piece and not piece[0].isspace():
+                whole[piece] = f" {piece}"
+        self.known.update(zip(whole, self._ids(list(whole.values()))))
+        stops = list({stop for _, _, stop in ended})
+        ids = dict(zip(stops, self._ids(stops)))
+        self.known.update((piece, self.known[word] + ids[stop]) for piece, word, stop in ended)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         cut = [t.split(" ") for t in texts]
+        for pieces in cut:
+            pieces[0] = " " + pieces[0]
         self._learn(cut)
         out, whole = [], []
         for i, pieces in enumerate(cut):
-            found = [self.starts[pieces[0]], *map(self.known.__getitem__, pieces[1:])]
+            found = list(map(self.known.__getitem__, pieces))
             if None in found:
                 whole.append(i)
                 found = []
@@ -64,5 +79,6 @@ def library_encoder(vocabulary: str) -> PieceEncoder:
     """
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core; the library would start more threads
     tokenizer = Tokenizer.from_str(vocabulary)
     return PieceEncoder(lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
