@@ -19,7 +19,8 @@ from docferry.llm.common import growing, staged
 
 LEADING = 2
 STRETCHES = 4
-FIELD = r"\S*\d\S*"
+# A token with a digit. It is tried only at the start of a token and never steps back, so long tokens stay cheap.
+FIELD = r"(?<!\S)[^\s\d]*+\d\S*+"
 
 
 def template_keys(tokens: Column) -> Column:
