@@ -13,17 +13,33 @@ import os
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import pairwise
+
+import numpy as np
 
 TOKEN_BYTES = 4
+# So many new pieces are encoded as one text.
+STRUNG = 1000
 # The first character after the Latin letters that all versions of Unicode agree on.
 LATIN_END = "\u0220"
+# How byte-level vocabularies write a blank.
+BLANK = "\u0120"
 
 
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids through ``encode``, which maps texts to lists of ids."""
+    """Encodes texts to little-endian unsigned 32-bit ids through ``encode``, which maps texts to lists of ids.
+
+    ``opens`` tells for each id whether its token begins with a blank. It lets new pieces be encoded many at a time.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_pieces: int = 1_200_000):
+    def __init__(
+        self,
+        encode: Callable[[list[str]], Iterable[list[int]]],
+        opens: np.ndarray | None = None,
+        max_pieces: int = 1_200_000,
+    ):
         self.encode = encode
+        self.opens = opens
         self.max_pieces = max_pieces
         # Ids of pieces that follow a blank. A piece at the start of a text has a blank before it in its key.
         self.known: dict[str, bytes | None] = {}
@@ -31,25 +47,39 @@ class PieceEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", ids).tobytes() for ids in self.encode(texts)]
 
+    def _ids_after_blanks(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts whose only blank is their first character: strung together, then cut at those blanks."""
+        if self.opens is None:
+            return self._ids(texts)
+        groups, out = [texts[i : i + STRUNG] for i in range(0, len(texts), STRUNG)], []
+        for group, ids in zip(groups, self._ids(["".join(g) for g in groups])):
+            starts = np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")]) * TOKEN_BYTES
+            if len(starts) == len(group):
+                out += [ids[a:b] for a, b in pairwise([*starts.tolist(), len(ids)])]
+            else:
+                out += self._ids(group)
+        return out
+
     def _learn(self, cut: list[list[str]]) -> None:
         """Encode the pieces that are not known yet. None marks a piece before which a cut may be wrong."""
         if len(self.known) > self.max_pieces:
             self.known = {}
         fresh = set().union(*cut) - self.known.keys()
         self.known.update(dict.fromkeys(fresh))
-        whole, ended = {}, []
+        first, whole, ended = {}, {}, []
         for piece in fresh:
             word = piece.rstrip(".,")
-            if len(word) < len(piece) and word.isalpha() and max(word) < LATIN_END:
+            if len(word) < len(piece) and word.isalpha() and (word.isascii() or max(word) < LATIN_END):
                 # A word never shares a token with the stops after it.
                 ended.append((piece, word, piece[len(word) :]))
                 if self.known.get(word) is None:
                     whole[word] = f" {word}"
             elif piece[:1] == " ":
-                whole[piece] = piece[1:]
+                first[piece] = piece[1:]
             elif piece and not piece[0].isspace():
                 whole[piece] = f" {piece}"
-        self.known.update(zip(whole, self._ids(list(whole.values()))))
+        self.known.update(zip(first, self._ids(list(first.values()))))
+        self.known.update(zip(whole, self._ids_after_blanks(list(whole.values()))))
         stops = list({stop for _, _, stop in ended})
         ids = dict(zip(stops, self._ids(stops)))
         self.known.update((piece, self.known[word] + ids[stop]) for piece, word, stop in ended)
@@ -81,4 +111,7 @@ def library_encoder(vocabulary: str) -> PieceEncoder:
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core; the library would start more threads
     tokenizer = Tokenizer.from_str(vocabulary)
-    return PieceEncoder(lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    opens = np.array([(tokenizer.id_to_token(i) or "").startswith(BLANK) for i in range(tokenizer.get_vocab_size())])
+    return PieceEncoder(
+        lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)), opens
+    )
