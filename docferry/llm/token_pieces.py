@@ -64,7 +64,7 @@ class PieceEncoder:
         """Encode the pieces that are not known yet. None marks a piece before which a cut may be wrong."""
         if len(self.known) > self.max_pieces:
             self.known = {}
-        fresh = set().union(*cut) - self.known.keys()
+        fresh = set().union(*cut).difference(self.known)  # looks up the new texts' pieces, not all known ones
         self.known.update(dict.fromkeys(fresh))
         first, whole, ended = {}, {}, []
         for piece in fresh:
