@@ -68,11 +68,11 @@ def test_coder_starts_at_any_checkpoint():
 def test_packing_fills_sequences(spark, expected):
     docs = documents(spark)
     rows = packing.pack_documents(docs, VOCABULARY, capacity=256).toPandas()
-    texts = {r.doc_id: r.text for r in docs.collect()}
+    whole = {r.doc_id: np.array([*expected(r.text), 0], "<u4") for r in docs.collect()}
     for row in rows.itertuples():
-        ids = np.array([*expected(texts[row.doc_id]), 0], "<u4")[row.start : row.start + row.length]
+        ids = whole[row.doc_id][row.start : row.start + row.length]
         assert len(ids) == row.length and zlib.crc32(ids.tobytes()) == row.ids_crc32
-    assert rows.length.sum() == sum(len(expected(r.text)) + 1 for r in docs.collect())
+    assert rows.length.sum() == sum(len(whole[r.doc_id]) for r in docs.collect())
     ordered = rows.sort_values(["sequence_id", "offset"])
     before = ordered.groupby("sequence_id").length.cumsum() - ordered.length
     assert (before == ordered.offset).all() and rows.groupby("sequence_id").length.sum().max() <= 256
