@@ -1,15 +1,17 @@
 """Token ids of whole texts, with each distinct piece encoded once.
 
 Byte-level BPE never joins a blank that a non-blank follows to what stands
-before it, so a text can be cut in front of such blanks and the ids of its
-pieces strung together. Real texts repeat their pieces; a bounded table of
-known pieces then saves nearly all of the encoding work. Texts with runs of
-blanks, where the cut would not be safe, are encoded whole.
+before it, nor a single line break between two visible characters, so a text can be
+cut in front of these and the ids of its pieces strung together. Real texts
+repeat their pieces; a bounded table of known pieces then saves nearly all of
+the encoding work. Texts with runs of blanks, where the cut would not be safe,
+are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
@@ -22,14 +24,31 @@ TOKEN_BYTES = 4
 STRUNG = 1000
 # The first character after the Latin letters that all versions of Unicode agree on.
 LATIN_END = "\u0220"
-# How byte-level vocabularies write a blank.
-BLANK = "\u0120"
+# How byte-level vocabularies write a blank and a line break.
+OPENING = ("\u0120", "\u010a")
+LINE_BREAK = re.compile(r"\n(?=[\w!-~])(?<=[\w!-~]\n)")
+# Signs that never share a token with letters before them. An apostrophe may.
+SIGNS = ".,;:!?#*$%&|<>()"
+
+
+def cut(text: str) -> list[str]:
+    """The pieces of a text, without the blanks before them.
+
+    The first has a blank of its own, and pieces after a line break begin with it. A text with a blank before a line
+    break is not cut: it gives one empty piece, which stands for a text to encode whole.
+    """
+    if " \n" in text:
+        return [""]
+    pieces = LINE_BREAK.sub(" \n", text).split(" ")
+    pieces[0] = " " + pieces[0]
+    return pieces
 
 
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids through ``encode``, which maps texts to lists of ids.
 
-    ``opens`` tells for each id whether its token begins with a blank. It lets new pieces be encoded many at a time.
+    ``opens`` tells for each id whether its token begins with a blank or a line break. It lets new pieces be encoded
+    many at a time.
     """
 
     def __init__(
@@ -41,14 +60,14 @@ class PieceEncoder:
         self.encode = encode
         self.opens = opens
         self.max_pieces = max_pieces
-        # Ids of pieces that follow a blank. A piece at the start of a text has a blank before it in its key.
+        # Ids of pieces as ``cut`` returns them.
         self.known: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", ids).tobytes() for ids in self.encode(texts)]
 
-    def _ids_after_blanks(self, texts: list[str]) -> list[bytes]:
-        """Ids of texts whose only blank is their first character: strung together, then cut at those blanks."""
+    def _ids_strung(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts whose only blank or line break is their first character: strung together, then cut there."""
         if self.opens is None:
             return self._ids(texts)
         groups, out = [texts[i : i + STRUNG] for i in range(0, len(texts), STRUNG)], []
@@ -60,38 +79,36 @@ class PieceEncoder:
                 out += self._ids(group)
         return out
 
-    def _learn(self, cut: list[list[str]]) -> None:
+    def _learn(self, texts: list[list[str]]) -> None:
         """Encode the pieces that are not known yet. None marks a piece before which a cut may be wrong."""
         if len(self.known) > self.max_pieces:
             self.known = {}
-        fresh = set().union(*cut).difference(self.known)  # looks up the new texts' pieces, not all known ones
+        fresh = set().union(*texts).difference(self.known)  # looks up the new texts' pieces, not all known ones
         self.known.update(dict.fromkeys(fresh))
-        first, whole, ended = {}, {}, []
+        alone, strung, ended = {}, {}, []
         for piece in fresh:
-            word = piece.rstrip(".,")
-            if len(word) < len(piece) and word.isalpha() and (word.isascii() or max(word) < LATIN_END):
-                # A word never shares a token with the stops after it.
+            word = piece.rstrip(SIGNS)
+            letters = word[1:] if word[:1] == "\n" else word
+            if len(word) < len(piece) and letters.isalpha() and (letters.isascii() or max(letters) < LATIN_END):
                 ended.append((piece, word, piece[len(word) :]))
                 if self.known.get(word) is None:
-                    whole[word] = f" {word}"
+                    strung[word] = word if word[0] == "\n" else f" {word}"
             elif piece[:1] == " ":
-                first[piece] = piece[1:]
-            elif piece and not piece[0].isspace():
-                whole[piece] = f" {piece}"
-        self.known.update(zip(first, self._ids(list(first.values()))))
-        self.known.update(zip(whole, self._ids_after_blanks(list(whole.values()))))
-        stops = list({stop for _, _, stop in ended})
-        ids = dict(zip(stops, self._ids(stops)))
-        self.known.update((piece, self.known[word] + ids[stop]) for piece, word, stop in ended)
+                alone[piece] = piece[1:]
+            elif piece[:1] == "\n" or piece and not piece[0].isspace():
+                (alone if "\n" in piece[1:] else strung)[piece] = piece if piece[0] == "\n" else f" {piece}"
+        self.known.update(zip(alone, self._ids(list(alone.values()))))
+        self.known.update(zip(strung, self._ids_strung(list(strung.values()))))
+        signs = list({after for _, _, after in ended})
+        ids = dict(zip(signs, self._ids(signs)))
+        self.known.update((piece, self.known[word] + ids[after]) for piece, word, after in ended)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [t.split(" ") for t in texts]
-        for pieces in cut:
-            pieces[0] = " " + pieces[0]
-        self._learn(cut)
+        pieces = [cut(text) for text in texts]
+        self._learn(pieces)
         out, whole = [], []
-        for i, pieces in enumerate(cut):
-            found = list(map(self.known.__getitem__, pieces))
+        for i, own in enumerate(pieces):
+            found = list(map(self.known.__getitem__, own))
             if None in found:
                 whole.append(i)
                 found = []
@@ -111,7 +128,7 @@ def library_encoder(vocabulary: str) -> PieceEncoder:
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core; the library would start more threads
     tokenizer = Tokenizer.from_str(vocabulary)
-    opens = np.array([(tokenizer.id_to_token(i) or "").startswith(BLANK) for i in range(tokenizer.get_vocab_size())])
+    opens = np.array([(tokenizer.id_to_token(i) or "").startswith(OPENING) for i in range(tokenizer.get_vocab_size())])
     return PieceEncoder(
         lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)), opens
     )
