@@ -44,6 +44,28 @@ def growing(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+# Share of a document outside the parts that it shares, from which it is a document of its own.
+OWN_SHARE = 0.2
+
+
+def count_documents(parts: DataFrame, rows: DataFrame, *shared: str) -> DataFrame:
+    """How many different documents have each shared part, named by the columns ``shared``.
+
+    ``parts`` has the shared parts of each ``row``: size ``n`` and hash ``own``. ``rows`` has the ``size`` of each row and
+    ``whole``, the hashes of all its parts combined by exclusive or. Documents differ by what is left of them outside
+    shared parts. Those with hardly anything left are copies of each other, known by a part that they share; few of them
+    lack it, so they count as few. Returns ``all``, and ``alone``, the documents that are no such copies.
+    """
+    left = parts.groupBy("row").agg(
+        F.sum("n").alias("n"), F.bit_xor("own").alias("part"), F.min("own").alias("first")
+    ).join(growing(rows.distinct()), "row")
+    alone = F.col("size") - F.col("n") >= OWN_SHARE * F.col("size")
+    document = F.when(alone, F.col("whole").bitwiseXOR(F.col("part"))).otherwise(F.col("first"))
+    documents = left.select("row", alone.alias("alone"), document.alias("document"))
+    having = parts.select("row", *shared).join(growing(documents), "row").select(*shared, "alone", "document").distinct()
+    return having.groupBy(*shared).agg(F.count("*").alias("all"), F.count_if("alone").alias("alone"))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text: runs of characters other than blank, tab and line breaks. Null has none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), lambda w: w != "")

@@ -1,13 +1,18 @@
-"""Line dedup by a tree of line templates, as log parsers build it.
+"""Removal of text that recurs across documents: passages wherever they stand, and lines by their template.
 
-A line walks down a tree of fixed depth: first by its number of tokens, then by its leading tokens. Tokens with a
-digit are fields from the start. Lines of one leaf that are equal but for one stretch of tokens are one template with
-that stretch as a variable field. To find such lines without comparing them, each line is filed in its leaf under
-all of its tokens, and under the tokens outside each of ``STRETCHES`` stretches of the rest.
+Texts are cut into units: lines, sentences within lines, and pieces of long stretches without a sentence end. Such a
+stretch is cut after words picked by their hash, so a shared passage gives equal units wherever it stands. Tokens with a
+digit are fields of a unit; the unit's own template is the rest.
 
-A template recurs if at least ``min_documents`` documents have it, in as many different places: a place is the pair of
-lines around it. So copies of one document, which repeat whole runs of lines, do not count. Lines of recurring
-templates are dropped wherever they stand. Everything runs in Spark's own expressions.
+Other fields are found as log parsers do, in a tree: a unit walks down by its number of tokens, then by its leading
+tokens. Within a leaf, tokens that are rarer at their position than the better half of the unit's tokens are fields, and
+the units that agree in the others share a wider template. At least half of the units with one of these others must
+belong to it, so sentences that only have common words in the same places share none.
+
+A template recurs by the number of different documents that have it. Documents differ by what is left of them outside
+the units that they share; those with hardly anything left are copies of each other, which another operator removes.
+Short units must be in ``min_documents`` documents. Where units of ``PASSAGE`` tokens or more together stand in a row,
+``passage_documents`` are enough. Everything runs in Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -15,76 +20,137 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.llm.common import growing, staged
+from docferry.llm.common import count_documents, growing, staged
 
 LEADING = 2
-STRETCHES = 4
+PASSAGE = 50
 # A token with a digit. It is tried only at the start of a token and never steps back, so long tokens stay cheap.
 FIELD = r"(?<!\S)[^\s\d]*+\d\S*+"
+UNIT_START = r"(?<=\n)|(?<=[.!?][ \t])(?=\S)|(?<=[.!?][\"'”’)\]][ \t])(?=\S)|(?<=[。！？])"
+WORD_START = r"(?<=\s)(?=\S)"
+# Characters of a unit from which it is cut further, on average after every ``CUT_EVERY`` words.
+LONG, CUT_EVERY = 300, 12
+# Two code points that Unicode keeps out of texts: they mark cuts and gaps while a text is taken apart.
+MARK = "\ufdd0\ufdd1"
+
+
+def units_of(text: Column) -> Column:
+    """The units of a text, each with the blanks or line break after it. Joined they give the text again."""
+    def pieces(unit: Column) -> Column:
+        marked = F.transform(F.split(unit, WORD_START), lambda word: F.when(
+            F.pmod(F.xxhash64(F.rtrim(word)), F.lit(CUT_EVERY)) == 0, F.concat(word, F.lit(MARK))
+        ).otherwise(word))
+        return F.split(F.array_join(marked, ""), MARK)
+
+    return F.flatten(F.transform(F.split(text, UNIT_START), lambda unit: F.when(
+        F.length(unit) > LONG, pieces(unit)
+    ).otherwise(F.array(unit))))
+
+
+def row_id(key: str, text: str) -> Column:
+    """Tells rows apart, also those that share a key or have none."""
+    return F.xxhash64(F.col(key), F.col(text))
+
+
+def unit_table(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Per row its number of tokens, a hash of all its units, and place, size and template of each."""
+    split = docs.where(F.col(text).isNotNull()).select(row_id(key, text).alias("row"), F.transform(units_of(F.col(text)), lambda unit: F.filter(
+        F.split(F.regexp_replace(unit, FIELD, "*"), r"\s+"), lambda token: token != ""
+    )).alias("units"))
+    hashed = split.select("row", F.transform("units", lambda tokens, i: F.struct(
+        i.alias("at"), F.size(tokens).alias("n"), F.xxhash64(tokens).alias("template"),
+        F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING)).alias("leaf"),
+        F.transform(F.slice(tokens, LEADING + 1, F.greatest(F.size(tokens) - LEADING, F.lit(0))), lambda t: F.hash(t)).alias("rest"),
+    )).alias("units"))
+    return hashed.select(
+        "row",
+        F.aggregate("units", F.lit(0), lambda n, unit: n + unit["n"]).alias("size"),
+        F.aggregate("units", F.lit(0).cast("bigint"), lambda h, unit: h.bitwiseXOR(unit["template"])).alias("whole"),
+        "units",
+    )
 
 
-def template_keys(tokens: Column) -> Column:
-    """Hashes of the templates that a line may belong to: its own tokens, then each with one stretch left open."""
-    n = F.size(tokens)
-    rest = n - LEADING
-
-    def border(i: int) -> Column:
-        return F.lit(LEADING) + F.floor(rest * i / STRETCHES).cast("int")
-
-    def without(i: int) -> Column:
-        before, after = F.slice(tokens, 1, border(i)), F.slice(tokens, border(i + 1) + 1, n - border(i + 1))
-        return F.xxhash64(n, F.lit(i), before, after)
-
-    exact = F.xxhash64(n, F.lit(-1), tokens)
-    return F.when(rest >= STRETCHES, F.array(exact, *map(without, range(STRETCHES)))).otherwise(F.array(exact))
-
-
-def line_table(docs: DataFrame, key: str, text: str, min_tokens: int) -> DataFrame:
-    """Per row the template keys (``keys``) and the place (``place``) of every line with enough tokens (``at``)."""
-    lines = docs.select(F.col(key).alias("key"), F.split(F.coalesce(F.col(text), F.lit("")), "\n").alias("lines"))
-    masked = lines.select("key", F.transform("lines", lambda line: F.filter(
-        F.split(F.regexp_replace(line, FIELD, "*"), r"\s+"), lambda token: token != ""
-    )).alias("tokens"))
-    hashed = masked.withColumn("whole", F.transform("tokens", lambda tokens: F.xxhash64(tokens)))
-    return hashed.select("key", F.filter(F.transform("tokens", lambda tokens, i: F.struct(
-        i.alias("at"),
-        F.xxhash64(F.get("whole", i - 1), F.get("whole", i + 1)).alias("place"),
-        F.when(F.size(tokens) >= min_tokens, template_keys(tokens)).alias("keys"),
-    )), lambda line: line["keys"].isNotNull()).alias("lines"))
+def wider_templates(units: DataFrame, min_documents: int) -> DataFrame:
+    """Templates with fields found by comparison: ``template``, the unit's own, and ``wider``."""
+    leaves = units.groupBy("leaf").agg(F.count("*").alias("units")).where(F.col("units") >= min_documents)
+    crowded = units.join(growing(leaves), "leaf", "left_semi")
+    kinds = staged(crowded.groupBy("template", "leaf", "rest").agg(F.count("*").alias("units")), "templates")
+    tokens = kinds.select("template", "leaf", "units", F.size("rest").alias("n"), F.posexplode("rest").alias("at", "token"))
+    tokens = tokens.select("template", "units", "n", F.xxhash64("leaf", "at", "token").alias("slot"))
+    slots = tokens.groupBy("slot").agg(F.sum("units").alias("times")).where(F.col("times") >= min_documents)
+    common = tokens.join(growing(slots), "slot").groupBy("template", "units", "n").agg(
+        F.sort_array(F.collect_list(F.struct("times", "slot")), asc=False).alias("slots")
+    )
+    half = F.ceil(F.col("n") / 2).cast("int")
+    fixed = common.where(F.size("slots") >= half).withColumn("least", F.get("slots", half - 1)["times"]).select(
+        "template", "units", "least",
+        F.xxhash64("n", F.array_sort(F.filter("slots", lambda x: x["times"] >= F.col("least"))["slot"])).alias("wider"),
+    )
+    sizes = fixed.groupBy("wider").agg(F.sum("units").alias("units"), F.min("least").alias("least"))
+    real = sizes.where((F.col("units") >= min_documents) & (2 * F.col("units") >= F.col("least"))).select("wider")
+    return fixed.select("template", "wider").join(growing(real), "wider", "left_semi")
 
 
-def recurring_lines(
-    docs: DataFrame, min_documents: int = 10, min_tokens: int = 4, key: str = "doc_id", text: str = "text"
+def recurring_units(
+    docs: DataFrame, min_documents: int, passage_documents: int, min_tokens: int, key: str, text: str
 ) -> DataFrame:
-    """Documents with lines of recurring templates: the key, and ``recurring``, the numbers of these lines from 0."""
-    lines = staged(line_table(docs, key, text, min_tokens), "lines").select("key", F.explode("lines").alias("line"))
-    filed = lines.select("key", "line.at", "line.place", F.explode("line.keys").alias("template"))
-    places = filed.select("template", "place").distinct()
-    recurring = places.groupBy("template").agg(F.count("*").alias("places")).where(F.col("places") >= min_documents)
-    hits = filed.join(recurring, "template", "left_semi")
-    return hits.groupBy("key").agg(F.collect_set("at").alias("recurring")).select(F.col("key").alias(key), "recurring")
+    """Rows with recurring units: ``row``, and ``recurring``, the numbers of these units from 0."""
+    table = staged(unit_table(docs, key, text), "units")
+    units = table.select("row", F.explode("units").alias("unit")).select("row", "unit.*").where(F.col("n") >= min_tokens)
+    wider = staged(wider_templates(units, min_documents), "wider-templates")
+    units = units.select("row", "at", "n", "template")
+    shared = units.select("template", "row").distinct().groupBy("template").agg(F.count("*").alias("rows"))
+    shared = shared.where(F.col("rows") >= min(min_documents, passage_documents)).select("template")
+    known = shared.join(growing(wider), "template", "full")
+    hits = staged(units.distinct().join(growing(known), "template").select(
+        "row", "at", "n", F.col("template").alias("own"), F.coalesce("wider", "template").alias("template")
+    ), "shared-units")
+
+    counts = count_documents(hits, table.select("row", "size", "whole"), "template")
+    often = F.col("all") >= min_documents
+    in_passages = F.col("alone") + (F.col("all") > F.col("alone")).cast("int") >= passage_documents
+    verdicts = counts.where(often | in_passages).select("template", often.alias("often"))
+
+    found = hits.join(growing(verdicts), "template").groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("at", "n", "often"))).alias("units")
+    )
+    # Units in a row have the same distance between their place in the text and their place in the list.
+    runs = found.select("row", F.posexplode("units").alias("i", "unit")).groupBy(
+        "row", (F.col("unit.at") - F.col("i")).alias("run")
+    ).agg(F.sum("unit.n").alias("n"), F.collect_list("unit").alias("units"))
+    gone = F.filter("units", lambda unit: unit["often"] | (F.col("n") >= PASSAGE))
+    return runs.select("row", F.explode(gone["at"]).alias("at")).groupBy("row").agg(F.collect_list("at").alias("recurring"))
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_documents: int = 10, min_tokens: int = 4, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, min_documents: int = 10, min_tokens: int = 4, key: str = "doc_id", text: str = "text",
+    passage_documents: int = 10,
 ) -> DataFrame:
-    """Drop the lines of recurring templates from every document.
+    """Drop recurring lines and passages from every document.
 
-    Returns the columns of ``docs``, the text without these lines, and ``n_lines`` and ``n_dropped``, which replace
-    columns of such names. Lines with fewer than ``min_tokens`` tokens stay. Null texts stay null and have no lines. A
-    document that loses all lines stays with an empty text. Rows with equal keys lose the lines that any of them
-    loses. Rows with a null key stay as they are. An empty table gives an empty result.
+    Returns the columns of ``docs``, the text without them, and ``n_lines`` and ``n_dropped``, the lines that it had and
+    those that went, in whole or in part; these replace columns of such names. Units with fewer than ``min_tokens``
+    tokens stay. Null texts stay null and have no lines. A document that loses all lines stays with an empty text. An
+    empty table gives an empty result.
     """
-    found = staged(recurring_lines(docs, min_documents, min_tokens, key, text), "recurring-lines")
-    found = found.where(F.col(key).isNotNull()).select(F.col(key).alias("recurring key"), "recurring")
-    lines = F.split(text, "\n")
-    rest = F.filter(lines, lambda line, i: ~F.array_contains("recurring", i))
+    found = recurring_units(docs, min_documents, passage_documents, min_tokens, key, text)
+    found = staged(found.withColumnRenamed("row", "recurring row"), "recurring-units")
+    marked = F.array_join(F.transform(units_of(F.col(text)), lambda unit, i: F.when(
+        F.array_contains("recurring", i), F.when(unit.endswith("\n"), MARK + "\n").otherwise(MARK)
+    ).otherwise(unit)), "")
+    # Whole lines go with their line break; the last one with the break before it.
+    gaps = f"(?:{MARK})+"
+    rest = F.regexp_replace("marked", rf"\A(?:{gaps}\n)*{gaps}\z|\A(?:{gaps}\n)+|\n{gaps}(?=\n|\z)", "")
+    rest = F.regexp_replace(rest, rf"[ \t]*{gaps}(?=\n|\z)|{gaps}", "")
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     changed = F.col("recurring").isNotNull()
     return (
-        docs.join(growing(found), F.col(key) == F.col("recurring key"), "left")
-        .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
-        .withColumn("n_dropped", F.when(changed, F.size("recurring")).otherwise(0))
-        .withColumn(text, F.when(changed, F.array_join(rest, "\n")).otherwise(F.col(text)))
+        docs.join(growing(found), row_id(key, text) == F.col("recurring row"), "left")
+        .withColumn("marked", F.when(changed, marked))
+        .withColumn("n_lines", F.coalesce(F.size(F.split(text, "\n")), F.lit(0)))
+        .withColumn("n_dropped", F.when(
+            changed, F.size(F.filter(F.split("marked", "\n"), lambda line: line.contains(MARK)))
+        ).otherwise(0))
+        .withColumn(text, F.when(changed, rest).otherwise(F.col(text)))
         .select(*kept, "n_lines", "n_dropped")
     )

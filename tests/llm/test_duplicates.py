@@ -86,3 +86,40 @@ def test_lines_of_recurring_templates_go(spark):
         assert found[i].text == "\n".join(rows[i].split("\n")[::2]) and found[i].n_dropped == 1
     assert all(found[i].text == rows[i] for i in range(30, 63))
     assert line_templates.drop_recurring_lines(nothing(spark)).count() == 0
+
+
+def without_recurring(spark, texts):
+    docs = spark.createDataFrame([(i, t, "", "", None, "", i) for i, t in enumerate(texts)], SCHEMA)
+    return {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+
+
+def test_passages_inside_long_lines_go(spark):
+    rng = random.Random(17)
+    passage = " ".join(sentence(rng, 12) for _ in range(5))
+    own = [(sentence(rng, 60), sentence(rng, 60)) for _ in range(12)]
+    texts = [f"{a} {passage} {b}" if i % 2 else f"{a}\n{passage}\n{b}" for i, (a, b) in enumerate(own)]
+    found = without_recurring(spark, texts)
+    assert all(found[i] == (" " if i % 2 else "\n").join(own[i]) for i in range(12))
+    endless = sentence(rng, 300)[:-1]
+    found = without_recurring(spark, [f"{a[:-1]} {endless} {b}" for a, b in own])
+    assert all(len(found[i]) < len(a + b) + len(endless) / 4 for i, (a, b) in enumerate(own))
+
+
+def test_documents_count_not_places(spark):
+    rng = random.Random(19)
+    footer = "\n".join(sentence(rng, 6) for _ in range(5))
+    refrain = sentence(rng, 6)
+    own = ["\n".join(sentence(rng, 20) for _ in range(3)) for _ in range(12)]
+    song = "\n".join(f"{sentence(rng, 9)}\n{refrain}" for _ in range(15))
+    found = without_recurring(spark, [*(f"{t}\n{footer}" for t in own), song])
+    assert [found[i] for i in range(13)] == [*own, song]
+
+
+def test_fields_without_digits_stand_anywhere(spark):
+    rng = random.Random(29)
+    names = [sentence(rng, 2)[:-1] for _ in range(24)]
+    lines = [f"Posted by {a} in the {b.replace(' ', '')} section" for a, b in zip(names, names[::-1])]
+    short = [f"Filed under {name.replace(' ', '')} today" for name in names]
+    own = [(sentence(rng, 30), sentence(rng, 30)) for _ in names]
+    found = without_recurring(spark, [f"{a}\n{x}\n{y}\n{b}" for (a, b), x, y in zip(own, lines, short)])
+    assert [found[i] for i in range(24)] == ["\n".join(pair) for pair in own]
