@@ -124,7 +124,7 @@ def recurring_units(
 
 def drop_recurring_lines(
     docs: DataFrame, min_documents: int = 10, min_tokens: int = 4, key: str = "doc_id", text: str = "text",
-    passage_documents: int = 10,
+    passage_documents: int = 3,
 ) -> DataFrame:
     """Drop recurring lines and passages from every document.
 

@@ -115,6 +115,15 @@ def test_documents_count_not_places(spark):
     assert [found[i] for i in range(13)] == [*own, song]
 
 
+def test_long_passages_need_few_documents(spark):
+    rng = random.Random(23)
+    long, short = "\n".join(sentence(rng, 20) for _ in range(3)), sentence(rng, 20)
+    own = [[sentence(rng, 40), sentence(rng, 40)] for _ in range(8)]
+    found = without_recurring(spark, [f"{a}\n{long if i < 4 else short}\n{b}" for i, (a, b) in enumerate(own)])
+    assert all(found[i] == "\n".join(own[i]) for i in range(4))
+    assert all(found[i] == f"{own[i][0]}\n{short}\n{own[i][1]}" for i in range(4, 8))
+
+
 def test_fields_without_digits_stand_anywhere(spark):
     rng = random.Random(29)
     names = [sentence(rng, 2)[:-1] for _ in range(24)]
