@@ -3,9 +3,9 @@
 Everything runs in Spark's own expressions. One pass over the texts writes each document's counts and, per line, a
 hash and its length; all later steps read that small table.
 
-A line is common on a host if many of its documents have it, in as many different places: a place is the pair of
-lines around it. So copies of one document, which repeat whole runs of lines, do not make their lines common; finding
-copies is another operator's task. Common lines are removed, and a document that hardly has others is rejected.
+A line is common on a host if many of its different documents have it. Documents differ by what is left of them outside
+the lines that they share, so copies of one document do not make their lines common; finding copies is another
+operator's task. Common lines are removed, and a document that hardly has others is rejected.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.llm.common import growing, staged, words_of
+from docferry.llm.common import count_documents, growing, staged, words_of
 
 WINDOW = 8
 HAS_WORD = r"[^\x20\x09-\x0D]"
@@ -24,12 +24,11 @@ NO_SYMBOLS = r"[^#*$%&|<>]+"
 
 @dataclass(frozen=True)
 class Limits:
-    """Limits of the rules. A line is common above both ``line_documents`` and ``line_share`` of a host's documents."""
+    """Limits of the rules. A line is common in more than ``line_documents`` documents of a host of any size."""
 
     min_words: int = 20
     max_repeated_percent: int = 30
     line_documents: int = 20
-    line_share: float = 0.01
     min_left: float = 0.3  # share of a document's line characters that must lie outside common lines
 
 
@@ -43,7 +42,7 @@ def total(numbers: Column) -> Column:
 
 
 def profile(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """Each row's counts, and ``lines``: hash, length and place of every line that has a word."""
+    """Each row's counts, and ``lines``: hash and length of every line that has a word."""
     words = docs.select(
         F.col(key).alias("key"), F.col(host).alias("host"), F.coalesce(F.col(text), F.lit("")).alias("text")
     ).withColumn("words", words_of(F.col("text")))
@@ -77,7 +76,6 @@ def profile(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str
         total(covered).alias("n_repeat_words"),
         F.transform("normal", lambda h, i: F.struct(
             h.alias("line"),
-            F.xxhash64(F.get("normal", i - 1), F.get("normal", i + 1)).alias("place"),
             F.length(F.get("full_lines", i)).cast("bigint").alias("size"),
         )).alias("lines"),
     )
@@ -85,17 +83,21 @@ def profile(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str
 
 def common_lines(profiles: DataFrame, limits: Limits) -> DataFrame:
     """Lines (``host``, ``line``) that too many of their host's documents have."""
-    own = profiles.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.struct(
-        x["line"].alias("line"), x["place"].alias("place")
-    )))).alias("at")).select("host", "at.*")
-    places = own.groupBy("host", "line", "place").agg(F.count("*").alias("n"))
-    lines = places.groupBy("host", "line").agg(F.sum("n").alias("documents"), F.count("*").alias("places"))
-    hosts = profiles.groupBy("host").agg(F.count("*").alias("of"))
-    above = F.greatest(F.lit(limits.line_documents), F.col("of") * limits.line_share)
-    frequent = lines.where(F.col("places") > limits.line_documents)
-    return frequent.alias("l").join(hosts.alias("h"), F.col("l.host").eqNullSafe(F.col("h.host"))).where(
-        F.least("documents", "places") > above
-    ).select("l.host", "l.line")
+    rows = profiles.select(
+        F.xxhash64("key", "host", "lines").alias("row"), "host", "lines",
+        total(F.col("lines.size")).alias("size"),
+        F.aggregate("lines", F.lit(0).cast("bigint"), lambda h, x: h.bitwiseXOR(x["line"])).alias("whole"),
+    )
+    lines = rows.select("row", "host", F.posexplode("lines").alias("at", "x")).select(
+        "row", "host", "at", F.col("x.line").alias("own"), F.col("x.size").alias("n"),
+        F.xxhash64("host", "x.line").alias("shared"),
+    )
+    often = lines.select("shared", "row").distinct().groupBy("shared").agg(F.count("*").alias("rows")).where(
+        F.col("rows") > limits.line_documents
+    )
+    parts = staged(lines.join(growing(often), "shared", "left_semi").distinct(), "shared-lines")
+    counts = count_documents(parts, rows.select("row", "size", "whole"), "host", "own")
+    return counts.where(F.col("all") > limits.line_documents).select("host", F.col("own").alias("line"))
 
 
 def judge(

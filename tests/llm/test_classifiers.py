@@ -92,3 +92,16 @@ def test_url_rules_and_templates(spark):
     assert [found[i].verdict for i in range(2)] == ["allow", "block"]
     assert all(found[i].verdict == ("block" if "/ads/" in urls[i] else "allow") for i in range(8, len(urls)))
     assert url_templates.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_common_lines_by_different_documents(spark):
+    rng = random.Random(31)
+    footer = [sentence(rng, 6) for _ in range(4)]
+    refrain = sentence(rng, 6)
+    texts = ["\n".join([sentence(rng, 40), *footer]) for _ in range(25)]
+    texts += ["\n".join(sentence(rng, 9) + "\n" + refrain for _ in range(30))]
+    texts += ["\n".join(sentence(rng, 20) for _ in range(3))] * 30
+    texts += [sentence(rng, 25) for _ in range(3000)]
+    docs = spark.createDataFrame([(i, t, "", "s", None, "", i) for i, t in enumerate(texts)], SCHEMA)
+    common = {r.doc_id: len(r.common) for r in quality_rules.judge(docs).where("doc_id < 100").collect()}
+    assert all(common[i] == (4 if i < 25 else 0) for i in range(100))
