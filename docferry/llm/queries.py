@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables of one folder: ``documents``, ``labels`` and ``pages``.
+"""The corpus operators applied to the tables of one folder.
 
 Each function takes the session and the folder and returns its whole result.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from docferry.llm import (
     ans,
     bpe,
+    lexical_search,
     line_templates,
     packing,
     quality_neighbours,
@@ -18,6 +19,8 @@ from docferry.llm import (
     simhash,
     toxicity,
     url_templates,
+    vector_codes,
+    warc,
     weighted_sampling,
 )
 from docferry.llm.common import read_table, tokenizer_file
@@ -105,3 +108,24 @@ def documents_without_recurring_lines(spark: SparkSession, sf_dir: str) -> DataF
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint and the least id among its near-duplicates."""
     return simhash.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    index = lexical_search.build_index(read_table(spark, sf_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, sf_dir, "benchmark"), 10)
+
+
+def vector_codes_of_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The short code of every embedding and what it loses."""
+    return vector_codes.encode(read_table(spark, sf_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to a web archive and return each page's record as the files hold it."""
+    path = warc.write_archive(read_table(spark, sf_dir, "pages"))
+    records = warc.read_archive(spark, path, payloads=False)
+    return records.select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
