@@ -5,8 +5,9 @@ normaliser ``m`` that follows from their length ``n``, so documents with equal `
 impact depends on ``tf`` alone and is worked out once for each. The greatest impacts of a stratum bound the score of all
 its documents. A search visits strata by falling bound and leaves out those that can't reach the results found so far.
 
-Documents are dealt to parts of bounded size, whole documents to one part, so a search moves a part's postings of the
-query terms to one task, whatever the terms' frequencies, and only the best of each part are merged.
+Documents are indexed in parts of bounded size, each with its own postings, so the index is built without moving any text.
+A search moves a part's postings of the query terms to one task, whatever the terms' frequencies, and only the best of each
+part are merged.
 
 A term's weight is ``floor(1000 * ln((2N + 2) / (2df + 1)))`` for ``df`` of ``N`` documents; its impact is
 ``10^9 tf / (1000 tf + 8 m)``, where ``m`` is 100 for a document of average length. All but the logarithm is integer
@@ -24,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from docferry.llm.common import TEXTS_AT_ONCE, share_code
 from docferry.session import new_work_dir
@@ -33,7 +34,8 @@ from docferry.session import new_work_dir
 FOLDED = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 # Part of the normaliser that does not depend on length, of 100.
 FIXED_SHARE = 25
-DOCUMENTS_PER_PART = 32_768
+# Postings of a part, unless a single document has more.
+POSTINGS_PER_PART = 2_000_000
 QUERIES_AT_ONCE = 1_000
 # Cells of a block of impacts (terms by documents) that a search holds at a time.
 CELLS_AT_ONCE = 4_000_000
@@ -49,43 +51,67 @@ def terms_of(text: bytes) -> Counter:
 def build_index(docs: DataFrame, path: str | None = None, *, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Index the whole texts of ``docs`` and return the index, written to ``path`` (by default a new work folder).
 
-    The index has one row per document and term (``row``, ``n``, ``term``, ``tf``) and one per document, without a term,
-    that holds its ``id``. Null and empty texts have no terms and can't be found. Rows that repeat an id, and rows
-    without one, are documents of their own.
+    The index has one row per part and term: the numbers ``docs`` of the documents that have it, by rising length, and how
+    often (``tf``). A further row per part, without a term, holds the documents' ``ids`` and ``lengths`` by number. Null and
+    empty texts have no terms and can't be found. Rows that repeat an id, and rows without one, are documents of their own.
     """
     spark = docs.sparkSession
     share_code(spark)
     numbered = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").cast("binary").alias("text")
+        F.monotonically_increasing_id().alias("part"), F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").cast("binary").alias("text")
     )
-    schema = StructType([*StructType.fromDDL("row long, n long, term string, tf long"), StructField("id", numbered.schema["id"].dataType)])
-    parts = max(1, -(-docs.count() // DOCUMENTS_PER_PART))
-    entries = numbered.mapInArrow(index_texts, schema).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
+    ids = StructField("ids", ArrayType(numbered.schema["id"].dataType))
+    schema = StructType([*StructType.fromDDL("part long, term string, docs array<int>, tf array<int>, lengths array<long>"), ids])
     path = path or new_work_dir(spark, "lexical-index")
-    entries.repartition("part").sortWithinPartitions("part", "term", "n", "tf").write.parquet(path)
-    return spark.read.parquet(path)
+    numbered.mapInArrow(index_texts, schema).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def index_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index entries of batches with the columns ``row``, ``id`` and ``text``."""
+    """Index entries of texts, a part at a time. A part is named by its first row."""
+    part, postings = [], 0
     for batch in batches:
         for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
             some = batch.slice(at, TEXTS_AT_ONCE)
             found = [terms_of(t or b"") for t in some.column("text").to_pylist()]
-            sizes = np.array([len(f) for f in found])
-            lengths = np.array([f.total() for f in found], dtype=np.int64)
-            known = np.flatnonzero(sizes)
-            rows = some.column("row").to_numpy()
-            terms = pa.array([t for f in found for t in f], pa.binary())
-            tf = pa.array([c for f in found for c in f.values()], pa.int64())
-            ids = some.column("id").take(pa.array(known))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([np.repeat(rows, sizes), rows[known]])),
-                pa.array(np.concatenate([np.repeat(lengths, sizes), lengths[known]])),
-                pa.concat_arrays([terms.cast(pa.string()), pa.nulls(len(known), pa.string())]),
-                pa.concat_arrays([tf, pa.nulls(len(known), pa.int64())]),
-                pa.concat_arrays([pa.nulls(len(terms), ids.type), ids]),
-            ], ["row", "n", "term", "tf", "id"])
+            part.append((
+                some.column("part")[0].as_py(), some.column("id"),
+                np.array([f.total() for f in found], dtype=np.int64), np.array([len(f) for f in found]),
+                pa.array([t for f in found for t in f], pa.binary()),
+                np.array([c for f in found for c in f.values()], dtype=np.int32),
+            ))
+            postings += len(part[-1][4])
+            if postings >= POSTINGS_PER_PART:
+                yield index_part(part)
+                part, postings = [], 0
+    if part:
+        yield index_part(part)
+
+
+def index_part(texts: list[tuple]) -> pa.RecordBatch:
+    """The rows of one part: postings grouped by term, then by the length of their documents and by ``tf``."""
+    names, ids, lengths, sizes, terms, tf = zip(*texts)
+    lengths, tf = np.concatenate(lengths), np.concatenate(tf)
+    docs = np.repeat(np.arange(len(lengths), dtype=np.int32), np.concatenate(sizes))
+    coded = pa.concat_arrays(terms).dictionary_encode()
+    term = coded.indices.to_numpy()
+    order = np.lexsort((tf, lengths[docs], term))
+    starts = np.searchsorted(term[order], np.arange(len(coded.dictionary) + 1)).astype(np.int32)
+    total = len(coded.dictionary) + 1
+
+    def lists(values: np.ndarray) -> pa.Array:
+        """A list for each term and a null for the row of the documents."""
+        offsets = pa.array([*starts.tolist(), int(starts[-1])], pa.int32(), mask=np.arange(total + 1) == total - 1)
+        return pa.ListArray.from_arrays(offsets, pa.array(values[order]))
+
+    def last(values: pa.Array) -> pa.Array:
+        offsets = pa.array([0] * total + [len(values)], pa.int32(), mask=np.arange(total + 1) < total - 1)
+        return pa.ListArray.from_arrays(offsets, values)
+
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.full(total, names[0])), pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.nulls(1, pa.string())]),
+        lists(docs), lists(tf), last(pa.array(lengths)), last(pa.concat_arrays(ids)),
+    ], ["part", "term", "docs", "tf", "lengths", "ids"])
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 10, *, id: str = "item_id", text: str = "text") -> DataFrame:
@@ -96,7 +122,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, *, id: str = "item
     Queries are taken in blocks of ``QUERIES_AT_ONCE``, each against the whole index.
     """
     spark = index.sparkSession
-    known = index.where("term is null").agg(F.count("*").alias("n"), F.sum("n").alias("length")).first()
+    lengths = index.where("term is null").select(F.explode("lengths").alias("n")).where("n > 0")
+    known = lengths.agg(F.count("*").alias("documents"), F.sum("n").alias("terms")).first()
     asked = queries.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").cast("binary").alias("text"))
     results, block = [], []
     for query in asked.toLocalIterator(prefetchPartitions=True):
@@ -119,48 +146,55 @@ def search_block(spark: SparkSession, index: DataFrame, known, id_field: StructF
     numbers = spark.createDataFrame([(t.decode(), i) for t, i in vocabulary.items()], "term string, number int")
     hits = index.join(F.broadcast(numbers), "term")  # bounded by the terms of one block
     weights = np.zeros((len(block), len(vocabulary)), dtype=np.int64)
-    for number, df in hits.groupBy("number").count().collect():
-        weights[:, number] = math.floor(1000 * math.log((2 * known["n"] + 2) / (2 * df + 1)))
+    for number, df in hits.groupBy("number").agg(F.sum(F.size("docs"))).collect():
+        weights[:, number] = math.floor(1000 * math.log((2 * known["documents"] + 2) / (2 * df + 1)))
     times = np.zeros_like(weights)
     for row, count in enumerate(counts):
         for term, often in count.items():
             times[row, vocabulary[term]] = often
     weights *= times
-    m = F.expr(f"{FIXED_SHARE}L + ({100 - FIXED_SHARE}L * n * {known['n']}L) div {max(known['length'] or 0, 1)}L")
-    columns = ["part", "row", m.alias("m"), "number", "tf", "id"]
-    entries = hits.select(*columns).unionByName(
-        index.where("term is null").withColumn("number", F.lit(None).cast("int")).select(*columns)
-    )
-    schema = StructType([*StructType.fromDDL("query int, score long"), StructField("doc_id", index.schema["id"].dataType)])
-    best = entries.groupBy("part").applyInArrow(searcher(weights, k), schema)
+    columns = ["part", "number", "docs", "tf", "lengths", "ids"]
+    documents = index.where("term is null").withColumn("number", F.lit(None).cast("int"))
+    entries = hits.select(*columns).unionByName(documents.select(*columns))
+    ids = index.schema["ids"].dataType.elementType
+    schema = StructType([*StructType.fromDDL("query int, score long"), StructField("doc_id", ids)])
+    best = entries.groupBy("part").applyInArrow(searcher(weights, known["documents"], known["terms"] or 1, k), schema)
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    ids = spark.createDataFrame(
+    asked = spark.createDataFrame(
         [(i, query["id"]) for i, query in enumerate(block)],
         StructType([StructField("query", LongType()), StructField("query_id", id_field.dataType)]),
     )
-    return ranked.join(F.broadcast(ids), "query").select("query_id", "rank", "doc_id", "score")
+    return ranked.join(F.broadcast(asked), "query").select("query_id", "rank", "doc_id", "score")
+
 
+def searcher(weights: np.ndarray, documents: int, length: int, k: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that finds the ``k`` best documents of a part for each row of ``weights`` (queries by terms).
 
-def searcher(weights: np.ndarray, k: int) -> Callable[[pa.Table], pa.Table]:
-    """A function that finds the ``k`` best documents of a part for each row of ``weights`` (queries by terms)."""
+    ``documents`` have ``length`` terms in all, repeats included.
+    """
     exact = weights.sum(axis=1).max(initial=0) * 10**6 < EXACT_BELOW
     weights = weights.astype(np.float64 if exact else np.int64)
 
     def search_part(entries: pa.Table) -> pa.Table:
-        of_document = pc.is_null(entries["number"])
-        docs = entries.filter(of_document).sort_by([("m", "ascending"), ("id", "ascending")])
-        hits = entries.filter(pc.invert(of_document))
-        rows, m = docs["row"].to_numpy(), docs["m"].to_numpy()
-        by_row = np.argsort(rows)
-        place = by_row[np.searchsorted(rows, hits["row"].to_numpy(), sorter=by_row)]
+        of_documents = pc.is_null(entries["number"])
+        found = entries.filter(of_documents)
+        hits = entries.filter(pc.invert(of_documents)).combine_chunks()
+        ids, n = pc.list_flatten(found["ids"]).combine_chunks(), pc.list_flatten(found["lengths"]).to_numpy()
+        m = FIXED_SHARE + (100 - FIXED_SHARE) * n * documents // length
+        by_m = np.argsort(m, kind="stable")
+        place_of = np.empty_like(by_m)
+        place_of[by_m] = np.arange(len(by_m))
+        m, ids = m[by_m], ids.take(pa.array(by_m))
+        by_id = np.empty_like(by_m)
+        by_id[pc.sort_indices(ids).to_numpy()] = np.arange(len(by_m))
+        number = hits["number"].to_numpy()[pc.list_parent_indices(hits["docs"]).to_numpy()]
+        place, tf = place_of[pc.list_flatten(hits["docs"]).to_numpy()], pc.list_flatten(hits["tf"]).to_numpy().astype(np.int64)
         order = np.argsort(place, kind="stable")
-        place, number, tf = place[order], hits["number"].to_numpy()[order], hits["tf"].to_numpy()[order]
-        by_id = np.empty(len(rows), dtype=np.int64)
-        by_id[pc.sort_indices(docs["id"]).to_numpy()] = np.arange(len(rows))
+        place, number, tf = place[order], number[order], tf[order]
 
         first = np.flatnonzero(np.diff(m, prepend=-1))
-        borders = np.searchsorted(place, [*first, len(rows)])
+        borders = np.searchsorted(place, [*first, len(m)])
         strata = [stratum(m[at], number[a:b], tf[a:b], weights) for at, a, b in zip(first, borders, borders[1:])]
         bounds = np.array([bound for *_, bound in strata]).reshape(len(first), len(weights))
         found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))] * len(weights)
@@ -170,7 +204,7 @@ def searcher(weights: np.ndarray, k: int) -> Callable[[pa.Table], pa.Table]:
             terms, column, impact, _ = strata[s]
             if not len(open_queries):
                 continue
-            end = first[s + 1] if s + 1 < len(first) else len(rows)
+            end = first[s + 1] if s + 1 < len(first) else len(m)
             width = max(1, CELLS_AT_ONCE // len(terms))
             here = place[borders[s]:borders[s + 1]]
             for start in range(first[s], end, width):
@@ -191,7 +225,7 @@ def searcher(weights: np.ndarray, k: int) -> Callable[[pa.Table], pa.Table]:
         queries = np.repeat(np.arange(len(weights), dtype=np.int32), [len(score) for score, _ in found])
         places = np.concatenate([at for _, at in found]) if found else np.empty(0, dtype=np.int64)
         scores = np.concatenate([score for score, _ in found]) if found else places
-        return pa.table({"query": queries, "score": scores, "doc_id": docs["id"].take(pa.array(places))})
+        return pa.table({"query": queries, "score": scores, "doc_id": ids.take(pa.array(places))})
 
     return search_part
 

@@ -43,7 +43,8 @@ def ranked(docs, queries, k):
 
 
 def test_search_equals_scoring_every_document(spark, monkeypatch):
-    monkeypatch.setattr(lexical_search, "DOCUMENTS_PER_PART", 30)
+    monkeypatch.setattr(lexical_search, "POSTINGS_PER_PART", 500)
+    monkeypatch.setattr(lexical_search, "TEXTS_AT_ONCE", 8)
     monkeypatch.setattr(lexical_search, "QUERIES_AT_ONCE", 7)
     monkeypatch.setattr(lexical_search, "CELLS_AT_ONCE", 200)
     docs = documents(spark, 80)
