@@ -57,18 +57,24 @@ def column_of(field: Field, run_ts) -> Column:
     return value.alias(field.name)
 
 
-def flatten(spec: TableSpec, docs: DataFrame, run_ts, lookup: DataFrame | None = None) -> DataFrame:
+# Column that names the document a row was inserted from. Loads and merges carry it beside a table's own columns.
+DOCUMENT = "document"
+
+
+def flatten(spec: TableSpec, docs: DataFrame, run_ts, lookup: DataFrame | None = None, track: bool = False) -> DataFrame:
     """Project document versions onto the table's ordered, typed columns.
 
     ``docs`` is usually a snapshot or change scan (one version per document).
     ``lookup`` (from :func:`content_lookup`) is required for tables that
-    resolve a content reference. Nothing is checked or dropped here.
+    resolve a content reference. ``track`` adds the column ``document``.
+    Nothing is checked or dropped here.
     """
     if spec.resolves_content:
         if lookup is None:
             raise ValueError(f"{spec.name} needs a content lookup")
         docs = with_content(docs, lookup)
-    return docs.select(*[column_of(field, run_ts) for field in spec.fields])
+    document = [F.col("ref_id").try_cast("long").alias(DOCUMENT)] if track else []
+    return docs.select(*[column_of(field, run_ts) for field in spec.fields], *document)
 
 
 def audit_columns(docs: DataFrame, run_ts) -> DataFrame:

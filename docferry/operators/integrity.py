@@ -19,6 +19,8 @@ NOT_NULL = "not_null"
 DOMAIN = "domain"
 REPEATED_KEY = "repeated_key"
 MISSING_PARENT = "missing_parent"
+# Groups that rows with a null reference are spread over when they are joined to their parents.
+NULL_SPREAD = 64
 
 
 def _any(conds: list[Column]) -> Column:
@@ -85,19 +87,6 @@ def classify(df: DataFrame, spec: TableSpec, keys: list[tuple[str, ...]] | None
     return ruled.select(*df.columns, "_rule")
 
 
-def split_valid(df: DataFrame, spec: TableSpec, keys: list[tuple[str, ...]] | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(valid rows, rejected rows with their rule)``."""
-    ruled = classify(df, spec, keys)
-    return ruled.where(F.col("_rule").isNull()).drop("_rule"), ruled.where(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule")
-
-
-def rejected_report(table_name: str, rejected: DataFrame, spec: TableSpec) -> DataFrame:
-    """``table_name, row_key, rule`` for rejected rows (``row_key`` is the primary key as text)."""
-    return rejected.select(
-        F.lit(table_name).alias("table_name"), key_text(spec.primary_key).alias("row_key"), F.col("rule")
-    )
-
-
 def check_not_null(table_name: str, df: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per required column: how many rows hold a null there (zero included). One pass."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.required])
@@ -132,11 +121,35 @@ def check_foreign_key(table_name: str, child: DataFrame, column: str, parent: Da
 
 
 def flag_missing_parent(child: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``column`` is non-null and no parent row holds it."""
+    """Add boolean ``flag``: ``column`` is non-null and no parent row holds it.
+
+    A second join key spreads rows with a null reference, which would otherwise all be shuffled to one task.
+    """
     parent_keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    marker = f"{flag}_hit"
-    joined = child.join(parent_keys.withColumn(marker, F.lit(True)), column, "left")
-    return joined.withColumn(flag, F.col(column).isNotNull() & F.col(marker).isNull()).drop(marker)
+    marker, spread = f"{flag}_hit", f"{flag}_spread"
+    others = [F.col(c) for c in child.columns]
+    spreading = F.when(F.col(column).isNull(), F.pmod(F.xxhash64(*others), F.lit(NULL_SPREAD)) + 1).otherwise(F.lit(0))
+    joined = child.withColumn(spread, spreading.cast("long")).join(
+        parent_keys.select(column, F.lit(0).cast("long").alias(spread), F.lit(True).alias(marker)), [column, spread], "left"
+    )
+    return joined.select(*child.columns, (F.col(column).isNotNull() & F.col(marker).isNull()).alias(flag))
+
+
+def with_rule(rows: DataFrame, spec: TableSpec, keys: list[tuple[str, ...]] | None = None,
+              parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Add ``rule``: the first rule a row breaks, or null.
+
+    After the rules of :func:`classify` comes ``missing_parent``: an enforced reference to a table in ``parents`` that
+    no row there holds.
+    """
+    ruled = classify(rows, spec, keys).withColumnRenamed("_rule", "rule")
+    flags = []
+    for i, ref in enumerate(spec.references):
+        if ref.enforced and ref.parent in (parents or {}):
+            flags.append(f"_orphan{i}")
+            ruled = flag_missing_parent(ruled, ref.column, parents[ref.parent], ref.parent_column, flags[-1])
+    orphan = F.when(_any([F.col(f) for f in flags]), F.lit(MISSING_PARENT))
+    return ruled.select(*rows.columns, F.coalesce("rule", orphan).alias("rule"))
 
 
 def check_domains(table_name: str, df: DataFrame, spec: TableSpec) -> DataFrame:

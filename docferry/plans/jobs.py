@@ -9,7 +9,7 @@ recomputing the chain.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 from docferry import settings
 from docferry.functions.times import ts_lit
+from docferry.operators.flatten import DOCUMENT
 from docferry.operators.merge import merge_counts
 from docferry.plans.migrate import (
-    Export, Loaded, Merged, checkpointed, full_load_targets, load_tables, merge_tables,
+    DEDUPE_MAP, Export, Loaded, Merged, checkpointed, full_load_targets, load_tables, merge_tables,
 )
-from docferry.plans.reports import latest_run, reconcile, source_counts, target_counts
+from docferry.plans.reports import reconcile, source_counts, target_counts
 from docferry.session import new_work_dir
 from docferry.sources.archive import archive_extract as write_archive, archive_name, archived_columns, manifest_id
 from docferry.sources.csv_extract import header_line, read_csv_extract as read_extract, write_csv_extract as write_extract
-from docferry.sources.store import DEDUPE_MAP, RunStore, Stopwatch, next_run_id
+from docferry.sources.store import RunStore, Stopwatch
 from docferry.sources.tables import read_ledger
 from docferry.spec import BACKUP, EXPORT_ORDER, MAIN_TABLES, PIN, REQUEST_TABLES, UPLOAD, USER
 
@@ -41,37 +42,17 @@ def _store(spark, store_root) -> RunStore:
     return RunStore(spark, store_root or new_work_dir(spark, "store"))
 
 
-def _instant_from_micros(micros) -> datetime | None:
-    return None if micros is None else datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc)
-
-
 # ---- full load --------------------------------------------------------------------------------
 
-def load_into(store: RunStore, run_dir: str, export: Export, specs, cutoff, run_ts=None) -> dict[str, Loaded]:
-    """Load ``specs`` in order into ``run_dir``: valid rows as tables, refused rows under ``_rejected``."""
-    spark = store.spark
-
-    def persist(spec, loaded: Loaded) -> Loaded:
-        store.write(loaded.rows, f"{run_dir}/{spec.name}")
-        rejected_path = store.write(loaded.rejected, f"{run_dir}/_rejected/{spec.name}")
-        return Loaded(store.read_table(run_dir, spec), spark.read.parquet(rejected_path), loaded.candidates)
-
-    return load_tables(export, specs, cutoff, run_ts, on_loaded=persist)
-
-
 def load_report(loaded: dict[str, Loaded], specs) -> DataFrame:
     return _union([
-        loaded[s.name].rows.agg(F.count(F.lit(1)).alias("loaded")).crossJoin(
-            loaded[s.name].rejected.agg(F.count(F.lit(1)).alias("rejected"))
+        loaded[s.name].checked.agg(
+            F.count_if(F.col("rule").isNull()).alias("loaded"), F.count("rule").alias("rejected")
         ).select(F.lit(s.name).alias("table_name"), "loaded", "rejected")
         for s in specs
     ])
 
 
-def table_paths(run_dir: str, specs) -> dict[str, str]:
-    return {spec.name: f"{run_dir}/{spec.name}" for spec in specs}
-
-
 def migrate_full(spark: SparkSession, source_dir: str, *, cutoff=E, run_ts=None, store_root: str | None = None,
                  specs=MAIN_TABLES) -> DataFrame:
     """Snapshot, flatten, validate and load ``specs`` at ``cutoff``, parents first; record the run in the ledger.
@@ -80,11 +61,11 @@ def migrate_full(spark: SparkSession, source_dir: str, *, cutoff=E, run_ts=None,
     """
     store = _store(spark, store_root)
     watch = Stopwatch()
-    run_id = next_run_id(store.read_ledger())
+    run_id = store.next_run_id()
     run_dir = store.new_run_dir(run_id)
-    loaded = load_into(store, run_dir, Export(spark, source_dir, materialize=checkpointed), specs, cutoff, run_ts)
-    store.publish(run_id, table_paths(run_dir, specs))
-    store.append_ledger(run_id, f"run-{run_id}", watch.millis(), None, cutoff)
+    loaded = load_tables(Export(spark, source_dir, materialize=checkpointed), specs, cutoff, run_ts, store.keeper(run_dir))
+    store.append_ledger(run_id, f"run-{run_id}", watch.millis(), None, cutoff, run_dir,
+                        {spec.name: f"checked/{spec.name}" for spec in specs})
     return load_report(loaded, specs)
 
 
@@ -96,32 +77,24 @@ def migrate_full_pin_requests(spark: SparkSession, source_dir: str, *, cutoff=E,
 
 # ---- incremental merge ------------------------------------------------------------------------
 
-def merge_into(store: RunStore, run_dir: str, export: Export, targets: dict[str, DataFrame], specs, start, end,
+def merge_into(store: RunStore, run_id: int, run_dir: str, export: Export, targets: dict[str, DataFrame], specs, start, end,
                run_ts=None) -> dict[str, Merged]:
-    """Merge one window into ``targets`` and write every merged table, refused rows and the dedupe map."""
-    spark = store.spark
+    """Merge one window into ``targets`` and write every step to the run's folder."""
+    write = store.keeper(run_dir)
 
-    def persist(merged: Merged) -> Merged:
-        path = store.write(merged.with_actions, f"{run_dir}/{merged.spec.name}")
-        rejected = store.write(merged.rejected, f"{run_dir}/_rejected/{merged.spec.name}")
-        return Merged(merged.spec, spark.read.parquet(path), merged.delta, spark.read.parquet(rejected))
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return write(df.withColumn("run_id", F.lit(run_id).cast("long")) if name == DEDUPE_MAP else df, name)
 
-    def keep_map(df: DataFrame) -> DataFrame:
-        path = store.write(df, f"{run_dir}/_maps/{DEDUPE_MAP}")
-        return spark.read.parquet(path)
+    earlier = store.dedupe_maps(DEDUPE_MAP) if UPLOAD in specs else None
+    return merge_tables(export, targets, specs, start, end, run_ts, keep, earlier)
 
-    return merge_tables(export, targets, specs, start, end, run_ts, on_merged=persist, materialize=keep_map,
-                        earlier_discards=store.dedupe_maps() if UPLOAD in specs else None)
 
+def merged_paths(specs) -> dict[str, str]:
+    """Where a merge leaves its tables and its map of discarded uploads, within the run's folder."""
+    return {spec.name: spec.name for spec in specs} | ({DEDUPE_MAP: DEDUPE_MAP} if UPLOAD in specs else {})
 
-def publish_merge(store: RunStore, run_id: int, run_dir: str, specs) -> None:
-    paths = table_paths(run_dir, specs)
-    if UPLOAD in specs:
-        paths[DEDUPE_MAP] = f"{run_dir}/_maps/{DEDUPE_MAP}"
-    store.publish(run_id, paths)
 
-
-def merge_report(merged: dict[str, Merged], targets: dict[str, DataFrame], specs) -> DataFrame:
+def merge_report(merged: dict[str, Merged], specs) -> DataFrame:
     parts = []
     for spec in specs:
         counts = merge_counts(merged[spec.name].with_actions)
@@ -133,6 +106,10 @@ def merge_report(merged: dict[str, Merged], targets: dict[str, DataFrame], specs
     return _union(parts)
 
 
+def empty_table(spark: SparkSession, spec) -> DataFrame:
+    return spark.createDataFrame([], spec.schema).withColumn(DOCUMENT, F.lit(None).cast("long"))
+
+
 def migrate_incremental(spark: SparkSession, source_dir: str, *, start=E, end=F_END, run_ts=None,
                         store_root: str | None = None, specs=MAIN_TABLES) -> DataFrame:
     """Stage the window ``[start, end)`` of ``specs`` and merge each table under its policy.
@@ -144,17 +121,17 @@ def migrate_incremental(spark: SparkSession, source_dir: str, *, start=E, end=F_
     delta_rows, inserted, applied, kept, final_rows``.
     """
     store = _store(spark, store_root)
-    if any(store.current(spec) is None for spec in specs):
+    targets = store.tracked(specs)
+    if any(target is None for target in targets.values()):
         migrate_full(spark, source_dir, cutoff=start, store_root=store.root, specs=specs)
-    targets = {spec.name: store.current(spec) for spec in specs}
+        targets = store.tracked(specs)
     watch = Stopwatch()
-    run_id = next_run_id(store.read_ledger())
+    run_id = store.next_run_id()
     run_dir = store.new_run_dir(run_id)
     export = Export(spark, source_dir, materialize=checkpointed)
-    merged = merge_into(store, run_dir, export, targets, specs, start, end, run_ts)
-    publish_merge(store, run_id, run_dir, specs)
-    store.append_ledger(run_id, f"run-{run_id}", watch.millis(), start, end)
-    return merge_report(merged, targets, specs)
+    merged = merge_into(store, run_id, run_dir, export, targets, specs, start, end, run_ts)
+    store.append_ledger(run_id, f"run-{run_id}", watch.millis(), start, end, run_dir, merged_paths(specs))
+    return merge_report(merged, specs)
 
 
 def migrate_incremental_pin_requests(spark: SparkSession, source_dir: str, *, start=E, end=F_END, run_ts=None,
@@ -257,43 +234,71 @@ def catch_up(spark: SparkSession, source_dir: str, *, end=settings.CATCH_UP_END,
              store_root: str | None = None, archive_root: str | None = None) -> DataFrame:
     """Resume from the ledger, merge ``[last end, end)`` into the main tables, archive, record and reconcile.
 
-    The window starts at the window end of the ledger's latest run (no lower
-    bound for an empty ledger). The tables before the run are the store's
-    tables of that run when present, else a full load at the window start.
-    The ledger row is appended only after every table is written; a stop
-    before that leaves the ledger as it was, so a rerun repeats the window.
-    Each attempt has its own folder, in the store and in the archive.
-    Returns the appended ledger row.
+    The window starts at the window end of the last run that covered the main
+    tables (no lower bound for an empty ledger); runs of other tables in the
+    same store don't count. The tables before the run are the store's tables
+    of that run when present, else a full load at the window start. The ledger
+    row is appended only after every table is written; a stop before that
+    leaves the ledger as it was, so a rerun repeats the window. Each attempt
+    has its own folder, in the store and in the archive. Returns the appended
+    ledger row.
     """
     store = _store(spark, store_root)
     store.seed_ledger(read_ledger(spark, source_dir))
-    ledger = store.read_ledger()
-    last = latest_run(ledger).select("id", F.unix_micros("dump_ended_at").alias("end_us")).first()
-    start = _instant_from_micros(last["end_us"]) if last else None
-    run_id = 1 if last is None else int(last["id"]) + 1
+    start, run_id = store.covered_until(USER.name), store.next_run_id()
     export = Export(spark, source_dir, materialize=checkpointed)
     watch = Stopwatch()
-    current = {s.name: store.current(s) for s in MAIN_TABLES}
-    if all(table is not None for table in current.values()):
-        targets = current
-    elif start is None:
-        targets = {s.name: spark.createDataFrame([], s.schema) for s in MAIN_TABLES}
-    else:
-        targets = full_load_targets(export, MAIN_TABLES, start, materialize=checkpointed)
+    targets = store.tracked(MAIN_TABLES)
+    if start is None:
+        targets = {s.name: empty_table(spark, s) for s in MAIN_TABLES}
+    elif any(table is None for table in targets.values()):
+        targets = full_load_targets(export, MAIN_TABLES, start)
     run_dir = store.new_run_dir(run_id)
-    merged = merge_into(store, run_dir, export, targets, MAIN_TABLES, start, end, run_ts)
+    merged = merge_into(store, run_id, run_dir, export, targets, MAIN_TABLES, start, end, run_ts)
     duration = watch.millis()
-    extract = {name: checkpointed(df) for name, df in window_extract(export, MAIN_TABLES, start, end, run_ts).items()}
+    extract = {name: m.staged.drop(DOCUMENT) for name, m in merged.items()}
     attempt = run_dir.rsplit("/", 1)[-1]
     manifest = write_archive(extract, MAIN_TABLES, f"{archive_root or f'{store.root}/archive'}/{attempt}", end)
     cid = manifest_id(manifest.collect())
-    publish_merge(store, run_id, run_dir, MAIN_TABLES)
-    appended = store.append_ledger(run_id, cid, duration, start, end)
+    appended = store.append_ledger(run_id, cid, duration, start, end, run_dir, merged_paths(MAIN_TABLES))
     tables = {name: m.result for name, m in merged.items()}
-    reconcile(source_counts(export, end), target_counts(tables, end), end).write.parquet(f"{run_dir}/_reports/reconcile")
+    reconcile(source_counts(export, end), target_counts(tables, end), end).write.parquet(f"{run_dir}/reports/reconcile")
     return appended
 
 
+def catch_up_all_tables(spark: SparkSession, source_dir: str, *, starts=(E, F_END), end=settings.CATCH_UP_END,
+                        store_root: str | None = None) -> DataFrame:
+    """Load the main and the request tables at ``starts``, then bring all nine to the same end in one run."""
+    store = _store(spark, store_root)
+    for specs, cutoff in zip((MAIN_TABLES, REQUEST_TABLES), starts):
+        migrate_full(spark, source_dir, cutoff=cutoff, store_root=store.root, specs=specs)
+    return bring_up_to(store, source_dir, (*MAIN_TABLES, *REQUEST_TABLES), end)
+
+
+def bring_up_to(store: RunStore, source_dir: str, specs, end, run_ts=None) -> DataFrame:
+    """Merge into each table what changed since the last run that covered it, up to ``end``, and publish all at once.
+
+    A table that no run covers starts empty, with no lower bound. Returns the counts of ``migrate_incremental`` with each
+    table's window.
+    """
+    spark = store.spark
+    watch, run_id = Stopwatch(), store.next_run_id()
+    run_dir = store.new_run_dir(run_id)
+    runs = store.runs()
+    starts = {spec.name: store.covered_until(spec.name, runs) for spec in specs}
+    targets = store.tracked(specs)
+    targets = {spec.name: empty_table(spark, spec) if targets[spec.name] is None else targets[spec.name] for spec in specs}
+    export = Export(spark, source_dir, materialize=checkpointed)
+    merged = merge_into(store, run_id, run_dir, export, targets, specs, starts, end, run_ts)
+    known = [at for at in starts.values() if at]
+    first = min(known) if len(known) == len(starts) else None
+    store.append_ledger(run_id, f"run-{run_id}", watch.millis(), first, end, run_dir, merged_paths(specs), starts)
+    windows = spark.createDataFrame([(name, at) for name, at in starts.items()], "table_name string, window_start timestamp")
+    return merge_report(merged, specs).join(windows, "table_name").select(
+        "table_name", "window_start", ts_lit(end).alias("window_end"), "delta_rows", "inserted", "applied", "kept", "final_rows"
+    )
+
+
 # ---- reading the tables of a store --------------------------------------------------------------
 
 def current_tables(spark: SparkSession, source_dir: str, *, start=E, end=F_END, store_root: str | None = None) -> DataFrame:
@@ -305,16 +310,14 @@ def current_tables(spark: SparkSession, source_dir: str, *, start=E, end=F_END,
     migrate_full(spark, source_dir, cutoff=start, store_root=store.root)
     migrate_full_pin_requests(spark, source_dir, cutoff=start, store_root=store.root)
     migrate_incremental(spark, source_dir, start=start, end=end, store_root=store.root)
-    ends = {row["id"]: row["dump_ended_at"] for row in store.read_ledger().collect()}  # one row per run
-    return _union([
-        store.current(spec).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(ends[store.published(spec.name)[0][0]]).cast("timestamp").alias("as_of"),
-            F.lit(",".join(store.current(spec).columns)).alias("header"),
-            "rows",
-        )
-        for spec in (*MAIN_TABLES, *REQUEST_TABLES)
-    ])
+    parts = []
+    for spec in (*MAIN_TABLES, *REQUEST_TABLES):
+        table = store.current(spec.name)
+        parts.append(table.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(spec.name).alias("table_name"), ts_lit(store.covered_until(spec.name)).alias("as_of"),
+            F.lit(",".join(table.columns)).alias("header"), "rows",
+        ))
+    return _union(parts)
 
 
 def migrate_successive_windows(spark: SparkSession, source_dir: str, *, cutoffs=(E, F_END, settings.CATCH_UP_END),

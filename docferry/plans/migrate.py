@@ -5,24 +5,50 @@ windows and flattened rows. ``load_tables`` builds the rows a full load keeps
 (and refuses); ``merge_tables`` stages one change window per table and merges
 it under the table's policy, parents first, so that children can be checked
 against merged parents.
+
+Both flatten each table once: the rows are kept (written), and everything
+after that reads the kept copy. How a step is kept is up to the caller, who
+passes ``keep(rows, name)``; names are ``staged/<table>`` (flattened rows),
+``checked/<table>`` (the same with the rule they break), ``maps/<name>`` and
+``<table>`` (merge results). All carry the document that a row came from.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.times import as_instant
-from docferry.operators.flatten import content_lookup, flatten
-from docferry.operators.integrity import MISSING_PARENT, flag_missing_parent, split_valid
+from docferry.operators.flatten import DOCUMENT, content_lookup, flatten
+from docferry.operators.integrity import domain_violation, null_violation, with_rule
 from docferry.operators.merge import distinct_on, fail_on_id_clash, merge_with_actions
 from docferry.session import new_work_dir
 from docferry.sources.documents import read_export, scan_for_run, scan_snapshot
 from docferry.spec import BACKUP, CONTENT, UPLOAD, TableSpec
 
+Keep = Callable[[DataFrame, str], DataFrame]
+# Name under which a merge keeps the upload ids it discards.
+DEDUPE_MAP = "maps/upload_dedupe"
+
+
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the session's shared checkpoint folder and continue from the copy.
+
+    Cuts the lineage, so a table that several later steps read (a parent, a
+    merge target) is computed once, and a lost executor re-reads it instead
+    of recomputing the whole chain. Parquet (rather than ``checkpoint()``)
+    lets later steps read only the columns they need, e.g. a parent's key.
+    """
+    path = new_work_dir(df.sparkSession, name.replace("/", "-"))
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 class Export:
     """Lazy access to the collections of one export directory."""
@@ -34,6 +60,7 @@ class Export:
         self.overrides = dict(overrides or {})
         self.materialize = materialize
         self._lookups: dict = {}
+        self._lock = Lock()
 
     def docs(self, spec: TableSpec) -> DataFrame:
         """The collection's versions; ``overrides`` (for example a stream's micro-batch) take precedence."""
@@ -50,95 +77,109 @@ class Export:
     def lookup(self, cutoff) -> DataFrame:
         """Content identifiers by content document, from the Content snapshot at ``cutoff``."""
         key = as_instant(cutoff)
-        if key not in self._lookups:
-            lookup = content_lookup(self.snapshot(CONTENT, cutoff))
-            self._lookups[key] = self.materialize(lookup) if self.materialize else lookup
-        return self._lookups[key]
+        with self._lock:  # tables that need it may be computed at the same time
+            if key not in self._lookups:
+                lookup = content_lookup(self.snapshot(CONTENT, cutoff))
+                self._lookups[key] = self.materialize(lookup) if self.materialize else lookup
+            return self._lookups[key]
 
-    def flatten_at(self, spec: TableSpec, cutoff, run_ts=None) -> DataFrame:
+    def flatten_at(self, spec: TableSpec, cutoff, run_ts=None, track: bool = False) -> DataFrame:
         """Table rows of the snapshot at ``cutoff`` (``run_ts`` defaults to the cutoff)."""
         run_ts = cutoff if run_ts is None else run_ts
         lookup = self.lookup(cutoff) if spec.resolves_content else None
-        return flatten(spec, self.snapshot(spec, cutoff), run_ts, lookup)
+        return flatten(spec, self.snapshot(spec, cutoff), run_ts, lookup, track)
 
-    def flatten_window(self, spec: TableSpec, start, end, run_ts=None) -> DataFrame:
+    def flatten_window(self, spec: TableSpec, start, end, run_ts=None, track: bool = False) -> DataFrame:
         """Table rows of the documents changed in ``[start, end)`` (``run_ts`` defaults to ``end``)."""
         run_ts = end if run_ts is None else run_ts
         changes = self.changes(spec, start, end)
+        return self.flatten_documents(spec, changes, end, run_ts, track, whole=start is None)
+
+    def flatten_documents(self, spec: TableSpec, docs: DataFrame, cutoff, run_ts, track: bool = False,
+                          whole: bool = False) -> DataFrame:
+        """Table rows of some documents, whose content is looked up at ``cutoff``.
+
+        Only the referenced content is ranked and converted, unless ``whole`` says that it is most of the collection.
+        """
         if not spec.resolves_content:
-            return flatten(spec, changes, run_ts)
-        if start is None:
-            return flatten(spec, changes, run_ts, self.lookup(end))
-        # Only the referenced content is ranked and converted: a window refers to a small part of it.
-        wanted = changes.select(F.col("data_content_id").alias("ref_id")).where("ref_id is not null").distinct()
+            return flatten(spec, docs, run_ts, track=track)
+        if whole:
+            return flatten(spec, docs, run_ts, self.lookup(cutoff), track)
+        wanted = docs.select(F.col("data_content_id").alias("ref_id")).where("ref_id is not null").distinct()
         referenced = self.docs(CONTENT).join(wanted, "ref_id", "left_semi")
-        return flatten(spec, changes, run_ts, content_lookup(scan_snapshot(referenced, end)))
+        return flatten(spec, docs, run_ts, content_lookup(scan_snapshot(referenced, cutoff)), track)
 
 
-def refuse_orphans(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows whose enforced reference has no row in the given parent tables.
+def parents_first(specs, step: Callable) -> dict:
+    """Results of ``step(spec, parents)`` by table name.
 
-    Only references whose parent table is in ``parents`` are checked. Returns
-    ``(kept, refused with rule)``; ``refused`` is ``None`` when nothing is checked.
+    Each table starts as soon as the tables it has enforced references to are done, and gets their results. Others run at
+    the same time, so that small tables don't leave a cluster idle. ``specs`` must list parents before children.
     """
-    flags = []
-    for i, ref in enumerate(spec.references):
-        if ref.enforced and ref.parent in parents:
-            flag = f"_orphan{i}"
-            rows = flag_missing_parent(rows, ref.column, parents[ref.parent], ref.parent_column, flag)
-            flags.append(flag)
-    if not flags:
-        return rows, None
-    bad = reduce(lambda a, b: a | b, [F.col(f) for f in flags])
-    kept = rows.where(~bad).drop(*flags)
-    refused = rows.where(bad).drop(*flags).withColumn("rule", F.lit(MISSING_PARENT))
-    return kept, refused
+    running: dict = {}
+
+    def run(spec: TableSpec):
+        parents = {ref.parent for ref in spec.references if ref.enforced and ref.parent in running}
+        return step(spec, {name: running[name].result() for name in parents})
 
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        for spec in specs:
+            running[spec.name] = pool.submit(inheritable_thread_target(run), spec)
+    return {name: task.result() for name, task in running.items()}
+
+
+# ---- full load --------------------------------------------------------------------------------
 
 @dataclass
 class Loaded:
-    rows: DataFrame
-    rejected: DataFrame
-    candidates: DataFrame
+    """Candidates of a full load with the ``rule`` that refuses them, or null."""
+
+    checked: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.checked.where("rule is null").drop("rule")
 
+    @property
+    def rejected(self) -> DataFrame:
+        return self.checked.where("rule is not null")
 
-def load_table(export: Export, spec: TableSpec, cutoff, run_ts, parents: dict[str, DataFrame]) -> Loaded:
-    candidates = export.flatten_at(spec, cutoff, run_ts)
-    valid, rejected = split_valid(candidates, spec)
-    valid, orphans = refuse_orphans(valid, spec, parents)
-    if orphans is not None:
-        rejected = rejected.unionByName(orphans)
-    return Loaded(valid, rejected, candidates)
 
+def load_table(export: Export, spec: TableSpec, cutoff, run_ts, parents: dict[str, DataFrame], keep: Keep) -> Loaded:
+    staged = keep(export.flatten_at(spec, cutoff, run_ts, track=True), f"staged/{spec.name}")
+    return Loaded(keep(with_rule(staged, spec, parents=parents), f"checked/{spec.name}"))
 
-def load_tables(export: Export, specs, cutoff, run_ts=None, on_loaded=None) -> dict[str, Loaded]:
-    """Rows a full load at ``cutoff`` keeps and refuses, table by table in the given (parent-first) order.
 
-    ``on_loaded(spec, loaded)`` may persist a table and return a replacement
-    (for example the written table read back) that children are checked against.
-    """
-    out: dict[str, Loaded] = {}
-    for spec in specs:
-        parents = {name: loaded.rows for name, loaded in out.items()}
-        loaded = load_table(export, spec, cutoff, run_ts, parents)
-        if on_loaded is not None:
-            loaded = on_loaded(spec, loaded)
-        out[spec.name] = loaded
-    return out
+def load_tables(export: Export, specs, cutoff, run_ts=None, keep: Keep = checkpointed) -> dict[str, Loaded]:
+    """Rows a full load at ``cutoff`` keeps and refuses, each table after its parents."""
+
+    def load(spec: TableSpec, parents: dict[str, Loaded]) -> Loaded:
+        return load_table(export, spec, cutoff, run_ts, {name: loaded.rows for name, loaded in parents.items()}, keep)
+
+    return parents_first(specs, load)
 
 
+def full_load_targets(export: Export, specs, cutoff, keep: Keep = checkpointed) -> dict[str, DataFrame]:
+    """The rows a full load at ``cutoff`` keeps, per table."""
+    return {name: loaded.rows for name, loaded in load_tables(export, specs, cutoff, keep=keep).items()}
+
+
+# ---- incremental merge ------------------------------------------------------------------------
+
 def upload_batch_order():
     return [F.col("updated_at").desc(), F.col("id").desc()]
 
 
-def upload_dedupe_map(batch: DataFrame, target: DataFrame) -> DataFrame:
+def upload_dedupe_map(staged: DataFrame, target: DataFrame) -> DataFrame:
     """Upload ids a merge drops, mapped to the id the upload table keeps.
 
-    Per ``(user_id, source_cid)`` the batch survivor has the greatest
-    ``updated_at``, then the greatest id. The kept id is the target's id for
-    that key when the target has it, else the survivor's. One row per batch
-    row whose id differs from the kept id.
+    Rows that break the not-null or label rules take no part. Per ``(user_id,
+    source_cid)`` the batch survivor has the greatest ``updated_at``, then the
+    greatest id. The kept id is the target's id for that key when the target
+    has it, else the survivor's. One row per batch row whose id differs from
+    the kept id.
     """
+    batch = staged.where(~null_violation(UPLOAD) & ~domain_violation(UPLOAD))
     key = ["user_id", "source_cid"]
     survivors = distinct_on(batch, key, upload_batch_order()).select(*key, F.col("id").alias("_survivor"))
     existing = target.select(*key, F.col("id").alias("_target_id"))
@@ -157,59 +198,6 @@ def remap_uploads(backups: DataFrame, dedupe_map: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class Merged:
-    spec: TableSpec
-    with_actions: DataFrame
-    delta: DataFrame
-    rejected: DataFrame
-
-    @property
-    def result(self) -> DataFrame:
-        return self.with_actions.select(*self.spec.column_names)
-
-
-def stage_delta(export: Export, spec: TableSpec, start, end, run_ts=None) -> tuple[DataFrame, DataFrame]:
-    """Flattened rows of a change window, minus not-null, label and repeated-primary-key rejects."""
-    staged = export.flatten_window(spec, start, end, run_ts)
-    return split_valid(staged, spec, keys=[spec.primary_key])
-
-
-def upload_batch(export: Export, start, end, run_ts=None) -> DataFrame:
-    """Upload rows of a window minus not-null and label rejects (the dedupe map's batch)."""
-    staged = export.flatten_window(UPLOAD, start, end, run_ts)
-    valid, _ = split_valid(staged, UPLOAD, keys=[])
-    return valid
-
-
-def merge_table(export: Export, spec: TableSpec, target: DataFrame, start, end, run_ts,
-                merged: dict[str, DataFrame], dedupe_map: DataFrame | None = None) -> Merged:
-    """Stage and merge one table. ``merged`` holds already merged parent tables."""
-    accepted, rejected = stage_delta(export, spec, start, end, run_ts)
-    check_ids = None
-    if spec.name == UPLOAD.name:
-        accepted, orphans = refuse_orphans(accepted, spec, merged)
-        delta = distinct_on(accepted, list(spec.merge.key), upload_batch_order())
-        check_ids = "inserted upload repeats an existing id"
-    elif spec.name == BACKUP.name:
-        if dedupe_map is not None:
-            accepted = remap_uploads(accepted, dedupe_map)
-        accepted, orphans = refuse_orphans(accepted, spec, merged)
-        delta = distinct_on(accepted, ["url"], [F.col("id").asc()])
-        check_ids = "added backup repeats an existing id"
-    else:
-        orphans = None
-        delta = accepted
-    if orphans is not None:
-        rejected = rejected.unionByName(orphans)
-    with_actions = merge_with_actions(target, delta, spec.merge, spec.column_names)
-    if check_ids:
-        inserted = with_actions.where(F.col("merge_action") == "inserted")
-        others = with_actions.where(F.col("merge_action") != "inserted")
-        with_actions = others.unionByName(fail_on_id_clash(inserted, target, "id", check_ids))
-    return Merged(spec, with_actions, delta, rejected)
-
-
 def with_earlier_discards(current: DataFrame | None, earlier: DataFrame | None, uploads: DataFrame) -> DataFrame | None:
     """The dedupe map of a run, completed by those of earlier runs.
 
@@ -224,68 +212,80 @@ def with_earlier_discards(current: DataFrame | None, earlier: DataFrame | None,
     return latest if current is None else current.select("discarded_id", "surviving_id").unionByName(latest)
 
 
-def merge_tables(export: Export, targets: dict[str, DataFrame], specs, start, end, run_ts=None,
-                 on_merged=None, materialize=None, earlier_discards: DataFrame | None = None) -> dict[str, Merged]:
-    """Merge one change window into every table of ``specs``, in order.
-
-    ``on_merged(merged)`` may persist a table and return a replacement that
-    later tables are checked against (parents are checked in merged form).
-    ``materialize`` is applied to the upload dedupe map, which the upload and
-    backup merges both read. ``earlier_discards`` are the dedupe maps of
-    earlier runs, for backups of uploads that were discarded then.
-    """
-    results: dict[str, Merged] = {}
-    dedupe_map = None
-    names = {spec.name for spec in specs}
-    if UPLOAD.name in names:
-        dedupe_map = upload_dedupe_map(upload_batch(export, start, end, run_ts), targets[UPLOAD.name])
-        if materialize is not None:
-            dedupe_map = materialize(dedupe_map)
-    for spec in specs:
-        parents = {name: m.result for name, m in results.items()}
-        discards = dedupe_map
-        if spec.name == BACKUP.name:
-            discards = with_earlier_discards(dedupe_map, earlier_discards, parents[UPLOAD.name])
-        merged = merge_table(export, spec, targets[spec.name], start, end, run_ts, parents, discards)
-        if on_merged is not None:
-            merged = on_merged(merged)
-        results[spec.name] = merged
-    return results
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet under the session's shared checkpoint folder and continue from the copy.
+@dataclass
+class Merged:
+    """What one table's merge made of a change window.
 
-    Cuts the lineage, so a table that several later steps read (a parent, a
-    merge target) is computed once, and a lost executor re-reads it instead
-    of recomputing the whole chain. Parquet (rather than ``checkpoint()``)
-    lets later steps read only the columns they need, e.g. a parent's key.
+    ``staged`` has the window's flattened rows, ``checked`` the same (backups
+    pointed at surviving uploads) with the ``rule`` that refuses them, and
+    ``delta`` what was merged: one accepted row per key.
     """
-    path = new_work_dir(df.sparkSession, "stage")
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
 
+    spec: TableSpec
+    with_actions: DataFrame
+    delta: DataFrame
+    checked: DataFrame
+    staged: DataFrame
 
-def full_load_targets(export: Export, specs, cutoff, materialize=None) -> dict[str, DataFrame]:
-    """The rows a full load at ``cutoff`` keeps, per table.
+    @property
+    def result(self) -> DataFrame:
+        return self.with_actions.select(*self.spec.column_names)
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.checked.where("rule is not null")
 
-    ``materialize`` (for example :func:`checkpointed`) is applied to each
-    table before its children are checked against it.
-    """
-    def keep(spec, loaded):
-        if materialize is None:
-            return loaded
-        return Loaded(materialize(loaded.rows), loaded.rejected, loaded.candidates)
 
-    return {name: loaded.rows for name, loaded in load_tables(export, specs, cutoff, on_loaded=keep).items()}
+def one_per_key(accepted: DataFrame, spec: TableSpec) -> DataFrame:
+    """One accepted row per key of the merge: the newest upload, the backup with the lowest id."""
+    if spec.name == UPLOAD.name:
+        return distinct_on(accepted, list(spec.merge.key), upload_batch_order())
+    if spec.name == BACKUP.name:
+        return distinct_on(accepted, ["url"], [F.col("id").asc()])
+    return accepted
+
 
+def merge_table(spec: TableSpec, target: DataFrame, staged: DataFrame, parents: dict[str, DataFrame], keep: Keep,
+                dedupe_map: DataFrame | None = None, stored_ids: DataFrame | None = None) -> Merged:
+    """Check and merge one table's staged rows. ``parents`` holds already merged tables.
 
-def materialize_merged(materialize):
-    """An ``on_merged`` hook applying ``materialize`` to each merged table."""
-    def hook(merged: Merged) -> Merged:
-        return Merged(merged.spec, materialize(merged.with_actions), merged.delta, merged.rejected)
+    ``stored_ids`` has the ids that inserted rows must not repeat, by default those of ``target``.
+    """
+    candidates = staged
+    if spec.name == BACKUP.name and dedupe_map is not None:
+        candidates = remap_uploads(staged, dedupe_map)
+    checked = keep(with_rule(candidates, spec, [spec.primary_key], parents), f"checked/{spec.name}")
+    delta = one_per_key(checked.where("rule is null").drop("rule"), spec)
+    with_actions = merge_with_actions(target, delta, spec.merge, [*spec.column_names, DOCUMENT])
+    if "id" in spec.column_names and spec.merge.key != ("id",):
+        inserted = with_actions.where(F.col("merge_action") == "inserted")
+        others = with_actions.where(F.col("merge_action") != "inserted")
+        stored = target if stored_ids is None else stored_ids
+        with_actions = others.unionByName(fail_on_id_clash(inserted, stored, "id", f"inserted {spec.name} repeats an existing id"))
+    return Merged(spec, keep(with_actions, spec.name), delta, checked, staged)
 
-    return hook
+
+def merge_tables(export: Export, targets: dict[str, DataFrame], specs, start, end, run_ts=None,
+                 keep: Keep = checkpointed, earlier_discards: DataFrame | None = None) -> dict[str, Merged]:
+    """Merge one change window into every table of ``specs``, each after its parents.
+
+    ``earlier_discards`` are the dedupe maps of earlier runs, for backups of
+    uploads that were discarded then. ``start`` may be a window start per table.
+    """
+    maps: dict[str, DataFrame] = {}
+
+    def merge(spec: TableSpec, merged: dict[str, Merged]) -> Merged:
+        begin = start[spec.name] if isinstance(start, dict) else start
+        staged = keep(export.flatten_window(spec, begin, end, run_ts, track=True), f"staged/{spec.name}")
+        parents = {name: m.result for name, m in merged.items()}
+        discards = None
+        if spec.name == UPLOAD.name:
+            maps[DEDUPE_MAP] = keep(upload_dedupe_map(staged, targets[spec.name]), DEDUPE_MAP)
+        elif spec.name == BACKUP.name:
+            discards = with_earlier_discards(maps.get(DEDUPE_MAP), earlier_discards, parents[UPLOAD.name])
+        return merge_table(spec, targets[spec.name], staged, parents, keep, discards)
+
+    return parents_first(specs, merge)
 
 
 def merge_parents(spec: TableSpec, all_specs) -> list[TableSpec]:

@@ -14,7 +14,7 @@ from docferry.operators.reconcile import (
     count_before, counted_documents, counter_keys, read_metrics as stored_metrics, sum_before,
 )
 from docferry.plans.migrate import (
-    Export, checkpointed, full_load_targets, materialize_merged, merge_tables,
+    Export, checkpointed, full_load_targets, merge_tables,
 )
 from docferry.plans.tables import merged_window
 from docferry.session import new_work_dir
@@ -91,7 +91,7 @@ def resolve_reference(spark: SparkSession, source_dir: str, *, cutoff=E) -> Data
 # ---- target-side counts ---------------------------------------------------------------------
 
 def loaded_targets(spark, source_dir, cutoff, specs=MAIN_TABLES) -> dict[str, DataFrame]:
-    return full_load_targets(Export(spark, source_dir), specs, cutoff, materialize=checkpointed)
+    return full_load_targets(Export(spark, source_dir), specs, cutoff)
 
 
 def count_as_of(spark: SparkSession, source_dir: str, *, load_cutoff=E, cutoff=settings.COUNT_CUTOFF) -> DataFrame:
@@ -209,9 +209,8 @@ def reconcile(source: DataFrame, target: DataFrame, cutoff) -> DataFrame:
 def reconcile_counts(spark: SparkSession, source_dir: str, *, start=E, cutoff=F_END) -> DataFrame:
     """Source versus target counts after merging the window ``[start, cutoff)`` (run time = cutoff)."""
     export = Export(spark, source_dir, materialize=checkpointed)
-    targets = full_load_targets(export, MAIN_TABLES, start, materialize=checkpointed)
-    merged = merge_tables(export, targets, MAIN_TABLES, start, cutoff, on_merged=materialize_merged(checkpointed),
-                          materialize=checkpointed)
+    targets = full_load_targets(export, MAIN_TABLES, start)
+    merged = merge_tables(export, targets, MAIN_TABLES, start, cutoff)
     tables = {name: m.result for name, m in merged.items()}
     return reconcile(source_counts(export, cutoff), target_counts(tables, cutoff), cutoff)
 
@@ -305,14 +304,11 @@ def late_arrivals(spark: SparkSession, source_dir: str, *, start=E, end=F_END) -
 
 def stale_upload_changes(spark: SparkSession, source_dir: str, *, start=E, end=F_END, run_ts=None) -> DataFrame:
     """Deduplicated upload changes the recency guard refuses (not newer than the stored row)."""
-    export = Export(spark, source_dir)
-    target = full_load_targets(export, [USER, CONTENT, AUTH_KEY, UPLOAD], start, materialize=checkpointed)["upload"]
-    delta = merged_window(spark, source_dir, UPLOAD, start=start, end=end, run_ts=run_ts)["upload"].delta
+    merged = merged_window(spark, source_dir, UPLOAD, start=start, end=end, run_ts=run_ts)[UPLOAD.name]
     key = ["user_id", "source_cid"]
-    joined = delta.select(*key, "id", F.col("updated_at").alias("delta_updated_at")).join(
-        target.select(*key, F.col("updated_at").alias("target_updated_at")), key
-    )
-    return joined.where(F.col("target_updated_at") >= F.col("delta_updated_at"))
+    # A refused change leaves the stored row as it was.
+    stored = merged.with_actions.where("merge_action = 'kept'").select(*key, F.col("updated_at").alias("target_updated_at"))
+    return merged.delta.select(*key, "id", F.col("updated_at").alias("delta_updated_at")).join(stored, key)
 
 
 def diff_against_snapshot(spark: SparkSession, source_dir: str, *, start=E, end=F_END) -> DataFrame:

@@ -17,7 +17,7 @@ from docferry import settings
 from docferry.operators.integrity import check_foreign_key, repeated_values
 from docferry.operators.merge import distinct_on
 from docferry.plans.migrate import (
-    Export, checkpointed, full_load_targets, remap_uploads, upload_batch, upload_dedupe_map as dedupe_map,
+    Export, checkpointed, full_load_targets, remap_uploads, upload_dedupe_map as dedupe_map,
 )
 from docferry.session import new_work_dir
 from docferry.spec import AUTH_KEY, BACKUP, CONTENT, UPLOAD, USER
@@ -102,8 +102,8 @@ def retrofit_constraints(spark: SparkSession, source_dir: str, *, cutoff=E, out_
 def upload_dedupe_map(spark: SparkSession, source_dir: str, *, start=E, end=F_END, run_ts=None) -> DataFrame:
     """Upload ids a window's merge drops (batch dedupe or natural-key match), mapped to the kept id."""
     export = Export(spark, source_dir)
-    target = full_load_targets(export, [USER, CONTENT, AUTH_KEY, UPLOAD], start, materialize=checkpointed)["upload"]
-    return dedupe_map(upload_batch(export, start, end, run_ts), target)
+    target = full_load_targets(export, [USER, CONTENT, AUTH_KEY, UPLOAD], start)["upload"]
+    return dedupe_map(checkpointed(export.flatten_window(UPLOAD, start, end, run_ts)), target)
 
 
 def remap_backup_uploads(spark: SparkSession, source_dir: str, *, start=E, end=F_END, run_ts=None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docferry import settings
 from docferry.plans.migrate import (
-    Export, checkpointed, full_load_targets, materialize_merged, merge_parents, merge_tables,
+    DEDUPE_MAP, Export, checkpointed, full_load_targets, merge_parents, merge_tables,
 )
 from docferry.session import new_work_dir
 from docferry.sources.documents import read_export, scan_changes, scan_snapshot
@@ -93,23 +93,21 @@ def layer_of(spec: TableSpec):
 
 
 def merged_window(spark: SparkSession, source_dir: str, table: TableSpec | str, *, start=E, end=F_END, run_ts=None,
-                  keep_map=checkpointed):
+                  keep=checkpointed):
     """Merge results of one window for ``table`` and the parents it is checked against.
 
-    Targets are the rows a full load at ``start`` keeps (lazily computed).
-    ``keep_map`` stores the map of discarded upload ids and returns the stored copy.
+    Targets are the rows a full load at ``start`` keeps. ``keep`` stores the
+    steps of the merge; the merged ``table`` itself is left to be computed.
     """
     spec = spec_for(table) if isinstance(table, str) else table
     export = Export(spark, source_dir, materialize=checkpointed)
     specs = merge_parents(spec, layer_of(spec))
-    names = {s.name for s in specs}
-    load_specs = [
-        s for s in layer_of(spec)
-        if s.name in names or any(r.enforced and r.parent == s.name for x in specs for r in x.references)
-    ]
-    targets = full_load_targets(export, load_specs, start, materialize=checkpointed)
-    on_merged = materialize_merged(checkpointed) if len(specs) > 1 else None
-    return merge_tables(export, targets, specs, start, end, run_ts, on_merged=on_merged, materialize=keep_map)
+    targets = full_load_targets(export, specs, start)
+
+    def keep_steps(df: DataFrame, name: str) -> DataFrame:
+        return df if name == spec.name else keep(df, name)
+
+    return merge_tables(export, targets, specs, start, end, run_ts, keep_steps)
 
 
 def merge_table_job(spark, source_dir, table, *, start=E, end=F_END, run_ts=None) -> DataFrame:
@@ -155,12 +153,13 @@ def merge_uploads(spark, source_dir, *, start=E, end=F_END, run_ts=None, out_dir
     """
     path = f"{out_dir or new_work_dir(spark, 'merge-uploads')}/upload_dedupe"
 
-    def keep_map(discards: DataFrame) -> DataFrame:
-        discards.write.parquet(path)
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        if name != DEDUPE_MAP:
+            return checkpointed(df, name)
+        df.write.parquet(path)
         return spark.read.parquet(path)
 
-    merged = merged_window(spark, source_dir, UPLOAD, start=start, end=end, run_ts=run_ts, keep_map=keep_map)
-    return merged[UPLOAD.name].result
+    return merged_window(spark, source_dir, UPLOAD, start=start, end=end, run_ts=run_ts, keep=keep)[UPLOAD.name].result
 
 
 def merge_pin_sync_requests(spark, source_dir, *, start=E, end=F_END, run_ts=None):

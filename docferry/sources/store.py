@@ -2,17 +2,17 @@
 
 Layout under the store root::
 
-    runs/run-<id>-<attempt>/<table>/            merged or loaded table (Parquet)
-    runs/run-<id>-<attempt>/_rejected/<table>/  rows a rule refused, with the rule
-    runs/run-<id>-<attempt>/_maps/<name>/       side outputs such as the upload dedupe map
-    published/                                  where each run left its tables
-    ledger/                                     one row per completed run (Parquet, append)
-
-An attempt writes into a folder of its own and never overwrites anything. It
-lists its tables under ``published`` and then appends its ledger row: readers
-only follow runs in the ledger, so an attempt that stops before that changes
-nothing that is read, and the next one repeats the run. One writer at a time
-is assumed.
+    runs/run-<id>-<attempt>/staged/<table>/   flattened rows that the run read
+    runs/run-<id>-<attempt>/checked/<table>/  the same with the rule that refuses them (``rule``), or null
+    runs/run-<id>-<attempt>/<table>/          merged table; a full load's table is the unrefused rows of ``checked``
+    runs/run-<id>-<attempt>/maps/<name>/      side outputs such as the upload dedupe map
+    ledger/                                   one row per completed run (Parquet, append)
+
+An attempt writes into a folder of its own and never overwrites anything. Its
+ledger row names that folder and where each table lies in it, and is appended
+last: tables of an attempt that stops before that are never found, and the
+next attempt repeats the run. A run may cover some of the tables; each table
+goes on from the last run that covered it. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -20,21 +20,21 @@ from __future__ import annotations
 import time
 import uuid
 from datetime import datetime, timezone
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.times import as_instant
-from docferry.spec import TableSpec, spec_for
+from docferry.functions.times import as_instant, from_micros
+from docferry.operators.flatten import DOCUMENT
+from docferry.spec import MAIN_TABLES, TableSpec, spec_for
 
-LEDGER_SCHEMA = (
+RUN_COLUMNS = (
     "id bigint, cid string, duration bigint, dump_started_at timestamp, dump_ended_at timestamp, inserted_at timestamp"
 )
-
-
-PUBLISHED_SCHEMA = "run_id bigint, table_name string, path string, published_at timestamp"
-DEDUPE_MAP = "upload_dedupe"
+# Beside the columns of a run history: the run's folder and its tables as paths within, null for runs made elsewhere,
+# and where each table's window started, if not at ``dump_started_at``.
+LEDGER_SCHEMA = f"{RUN_COLUMNS}, folder string, tables map<string,string>, starts map<string,timestamp>"
+RUN_COLUMN_NAMES = [column.split()[0] for column in RUN_COLUMNS.split(", ")]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -58,70 +58,94 @@ class RunStore:
         """A fresh folder for one attempt at a run."""
         return f"{self.root}/runs/run-{run_id}-{uuid.uuid4().hex[:12]}"
 
-    def write(self, df: DataFrame, path: str) -> str:
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
-    def read_table(self, run_dir: str, spec: TableSpec) -> DataFrame:
-        return self.spark.read.parquet(f"{run_dir}/{spec.name}").select(*spec.column_names)
-
-    def publish(self, run_id: int, paths: dict[str, str]) -> None:
-        """List where a run left its tables. They become current with the run's ledger row."""
-        now = datetime.now(timezone.utc)
-        rows = [(int(run_id), name, path, now) for name, path in paths.items()]
-        listed = self.spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1)
-        listed.write.mode("append").parquet(f"{self.root}/published")
-
-    def published(self, name: str) -> list[tuple[int, str]]:
-        """Run and path of every published state of a table, the latest first. One row per run."""
-        if not path_exists(self.spark, f"{self.root}/published"):
-            return []
-        runs = self.read_ledger().select(F.col("id").alias("run_id")).distinct()
-        listed = self.spark.read.parquet(f"{self.root}/published").where(F.col("table_name") == name)
-        latest = listed.join(runs, "run_id").groupBy("run_id").agg(F.max_by("path", "published_at").alias("path"))
-        return [(row["run_id"], row["path"]) for row in latest.orderBy(F.desc("run_id")).collect()]
+    def keeper(self, run_dir: str):
+        """A function that writes the rows of a step under a name in the run's folder and returns the written copy."""
+
+        def keep(df: DataFrame, name: str) -> DataFrame:
+            df.write.mode("errorifexists").parquet(f"{run_dir}/{name}")
+            return self.spark.read.schema(df.schema).parquet(f"{run_dir}/{name}")
+
+        return keep
+
+    # ---- tables --------------------------------------------------------------------------------
+
+    def runs(self) -> list[Row]:
+        """All ledger rows, the latest first (one row per run). Times are microseconds since 1970."""
+        micros = F.transform_values("starts", lambda _, at: F.unix_micros(at))
+        runs = self.read_ledger().select(
+            "id", "folder", "tables", micros.alias("starts"), F.unix_micros("dump_started_at").alias("start_us"),
+            F.unix_micros("dump_ended_at").alias("end_us"),
+        )
+        return runs.orderBy(F.desc("id")).collect()
+
+    def runs_of(self, table: str, runs: list[Row] | None = None) -> list[Row]:
+        """The runs that cover a table, the latest first; ``runs`` saves reading the ledger again.
+
+        Runs from an earlier history cover the main tables; this store has no folder of theirs.
+        """
+        is_main = table in {spec.name for spec in MAIN_TABLES}
+        return [run for run in (self.runs() if runs is None else runs)
+                if (is_main if run["tables"] is None else table in run["tables"])]
+
+    def path_of(self, run: Row, name: str) -> str:
+        return f"{self.root}/{run['folder']}/{run['tables'][name]}"
+
+    def tracked(self, specs) -> dict[str, DataFrame | None]:
+        """The rows of tables as :meth:`current` gives them, with the ``document`` each was inserted from."""
+        runs, tables = self.runs(), {}
+        for spec in specs:
+            last = next((run for run in self.runs_of(spec.name, runs) if run["folder"]), None)
+            if last is None:
+                tables[spec.name] = None
+                continue
+            rows = self.spark.read.parquet(self.path_of(last, spec.name))
+            if "rule" in rows.columns:
+                rows = rows.where("rule is null")
+            tables[spec.name] = rows.select(*spec.column_names, DOCUMENT)
+        return tables
 
     def current(self, table: TableSpec | str) -> DataFrame | None:
         """The rows of a table as the last run that covers it left them, or None before the first."""
         spec = spec_for(table) if isinstance(table, str) else table
-        states = self.published(spec.name)
-        return self.spark.read.parquet(states[0][1]).select(*spec.column_names) if states else None
+        rows = self.tracked([spec])[spec.name]
+        return None if rows is None else rows.drop(DOCUMENT)
 
-    def dedupe_maps(self) -> DataFrame | None:
+    def covered_until(self, table: str, runs: list[Row] | None = None) -> datetime | None:
+        """End of the last run that covers a table: the start of its next window."""
+        runs = self.runs_of(table, runs)
+        return from_micros(runs[0]["end_us"]) if runs else None
+
+    def dedupe_maps(self, name: str) -> DataFrame | None:
         """Upload ids that earlier runs discarded, with the run (``run_id``), or None."""
-        maps = [
-            self.spark.read.parquet(path).select("discarded_id", "surviving_id", F.lit(run).alias("run_id"))
-            for run, path in self.published(DEDUPE_MAP)
-        ]
-        return reduce(DataFrame.unionByName, maps) if maps else None
+        paths = [self.path_of(run, name) for run in self.runs_of(name)]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    # ---- ledger --------------------------------------------------------------------------------
 
     def read_ledger(self) -> DataFrame:
         if not path_exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.parquet(self.ledger_path)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+
+    def next_run_id(self) -> int:
+        """Greatest ledger id plus one (1 for an empty ledger). Reads one aggregate row."""
+        return int(self.read_ledger().agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) + 1
 
     def seed_ledger(self, runs: DataFrame) -> None:
         """Start the ledger from an existing run history, once."""
         if not path_exists(self.spark, self.ledger_path):
-            runs.select(*[c.split()[0] for c in LEDGER_SCHEMA.split(", ")]).write.mode("errorifexists").parquet(
-                self.ledger_path
-            )
+            runs.select(*RUN_COLUMN_NAMES).write.mode("errorifexists").parquet(self.ledger_path)
 
-    def append_ledger(self, run_id: int, cid: str, duration_ms: int, start, end) -> DataFrame:
-        """Append one ledger row (the publish step) and return it."""
+    def append_ledger(self, run_id: int, cid: str, duration_ms: int, start, end, run_dir: str, tables: dict[str, str],
+                      starts: dict | None = None) -> DataFrame:
+        """Append one run (the publish step) and return its row. ``tables`` maps names to paths in ``run_dir``."""
         row = [(
             int(run_id), cid, int(max(duration_ms, 0)), as_instant(start), as_instant(end),
-            datetime.now(timezone.utc),
+            datetime.now(timezone.utc), run_dir.removeprefix(f"{self.root}/"), tables, starts and {name: as_instant(at) for name, at in starts.items()},
         )]
-        df = self.spark.createDataFrame(row, LEDGER_SCHEMA)
+        df = self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1)
         df.write.mode("append").parquet(self.ledger_path)
-        return df
-
-
-def next_run_id(ledger: DataFrame) -> int:
-    """Greatest ledger id plus one (1 for an empty ledger). Reads one aggregate row."""
-    top = ledger.agg(F.max("id").alias("m")).first()["m"]
-    return 1 if top is None else int(top) + 1
+        return df.select(*RUN_COLUMN_NAMES)
 
 
 class Stopwatch:
