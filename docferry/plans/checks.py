@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry import settings
@@ -19,7 +19,7 @@ from docferry.operators.integrity import (
 )
 from docferry.plans.migrate import Export, checkpointed
 from docferry.session import new_work_dir
-from docferry.sources.documents import existing_documents, scan_snapshot
+from docferry.sources.documents import distinct_versions, existing_documents, read_export, scan_snapshot
 from docferry.spec import ALL_TABLES, BACKUP, UPLOAD, spec_for
 
 E = settings.FULL_LOAD_CUTOFF
@@ -152,3 +152,63 @@ def dangling_references(spark: SparkSession, source_dir: str, *, cutoff=E) -> Da
     )
     dangling = _union(refs).join(existing, ["target_collection", "_target_id"], "left_anti")
     return dangling.select("collection", "id", "field", "target_collection", F.col("_target_id").try_cast("long").alias("ref_id"))
+
+
+# ---- values that don't parse ------------------------------------------------------------------
+
+GREATEST_BIGINT = 9_223_372_036_854_775_807
+TIME_COLUMNS = ("data_created", "data_updated", "data_deleted")
+
+
+def parses_as_bigint(value: Column) -> Column:
+    """ASCII digits only, at most the greatest 64-bit integer."""
+    digits = F.regexp_extract(value, r"^0*([0-9]+)\z", 1)  # empty without a match
+    fits = (F.length(digits) < 19) | ((F.length(digits) == 19) & (digits <= F.lit(str(GREATEST_BIGINT))))
+    return (digits != "") & fits
+
+
+def parses_as_timestamp(value: Column) -> Column:
+    """``YYYY-MM-DDThh:mm:ss``, optionally a fraction of up to nine digits, then ``Z``, naming a real date and time."""
+    shape = value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z")
+    return shape & F.try_to_timestamp(F.concat(F.substring(value, 1, 19), F.lit("Z"))).isNotNull()
+
+
+PARSERS = {"bigint": parses_as_bigint, "timestamp": parses_as_timestamp}
+
+
+def typed_columns(docs: DataFrame) -> list[tuple[str, str]]:
+    """Text columns of an export that stand for another type, and that type."""
+    ids = [(c, "bigint") for c in docs.columns if c == "ref_id" or c.endswith("_id")]
+    return ids + [(c, "timestamp") for c in TIME_COLUMNS if c in docs.columns]
+
+
+def checked_values(docs: DataFrame) -> DataFrame:
+    """Every value that must parse: ``ref_id, ts, column_name, value, parsed``. Each version counts once."""
+    values = F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), PARSERS[kind](F.col(name)).alias("parsed"))
+        for name, kind in typed_columns(docs)
+    ])
+    return distinct_versions(docs).select("ref_id", "ts", F.inline(values))
+
+
+def unparsed_values(spark: SparkSession, source_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """How many ids, references and times of each document table don't parse, per column, zero counts included.
+
+    A load turns such values into nulls, which the not-null rule may refuse without showing why. Each is written unchanged,
+    with its document, version and column, to ``out_dir``, by default a new folder under the shared work folder.
+    """
+    out_dir = out_dir or new_work_dir(spark, "unparsed-values")
+    counts = []
+    for spec in ALL_TABLES:
+        docs = read_export(spark, source_dir, spec)
+        values = checked_values(docs).select(F.lit(spec.export).alias("table_name"), "*")
+        values.where("value is not null and not parsed").drop("parsed").write.parquet(f"{out_dir}/{spec.export}")
+        columns = spark.createDataFrame(typed_columns(docs), "column_name string, type string")
+        found = values.groupBy("column_name").agg(
+            F.count("value").alias("present"), F.count_if(F.col("value").isNotNull() & ~F.col("parsed")).alias("unparsed")
+        )
+        counts.append(columns.join(found, "column_name", "left").select(
+            F.lit(spec.export).alias("table_name"), "column_name", "type",
+            F.coalesce("present", F.lit(0)).cast("long").alias("present"), F.coalesce("unparsed", F.lit(0)).cast("long").alias("unparsed"),
+        ))
+    return _union(counts)

@@ -117,6 +117,7 @@ def parents_first(specs, step: Callable) -> dict:
     the same time, so that small tables don't leave a cluster idle. ``specs`` must list parents before children.
     """
     running: dict = {}
+    inherit = inheritable_thread_target(SparkSession.active())
 
     def run(spec: TableSpec):
         parents = {ref.parent for ref in spec.references if ref.enforced and ref.parent in running}
@@ -124,7 +125,7 @@ def parents_first(specs, step: Callable) -> dict:
 
     with ThreadPoolExecutor(max_workers=len(specs)) as pool:
         for spec in specs:
-            running[spec.name] = pool.submit(inheritable_thread_target(run), spec)
+            running[spec.name] = pool.submit(inherit(run), spec)
     return {name: task.result() for name, task in running.items()}
 
 

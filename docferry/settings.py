@@ -23,6 +23,8 @@ WINDOW_END = utc(2021, 11, 1)
 CATCH_UP_END = utc(2021, 12, 1)
 # Cutoff of the target-side "as of" counts.
 COUNT_CUTOFF = utc(2021, 9, 15)
+# First day of the reconciliation by day.
+DAILY_COUNTS_SINCE = utc(2021, 9, 1)
 # Start of the source-side counted range, and the watermark a counter
 # that was never stored starts from.
 RANGE_START = utc(2021, 7, 1)

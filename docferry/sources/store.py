@@ -31,9 +31,11 @@ from docferry.spec import MAIN_TABLES, TableSpec, spec_for
 RUN_COLUMNS = (
     "id bigint, cid string, duration bigint, dump_started_at timestamp, dump_ended_at timestamp, inserted_at timestamp"
 )
-# Beside the columns of a run history: the run's folder and its tables as paths within, null for runs made elsewhere,
-# and where each table's window started, if not at ``dump_started_at``.
-LEDGER_SCHEMA = f"{RUN_COLUMNS}, folder string, tables map<string,string>, starts map<string,timestamp>"
+# Beside the columns of a run history: the run's folder and its tables as paths within, null for runs made elsewhere;
+# where each table's window started, if not at ``dump_started_at``; and the run that this row takes back.
+LEDGER_SCHEMA = (
+    f"{RUN_COLUMNS}, folder string, tables map<string,string>, starts map<string,timestamp>, undone bigint"
+)
 RUN_COLUMN_NAMES = [column.split()[0] for column in RUN_COLUMNS.split(", ")]
 
 
@@ -70,13 +72,15 @@ class RunStore:
     # ---- tables --------------------------------------------------------------------------------
 
     def runs(self) -> list[Row]:
-        """All ledger rows, the latest first (one row per run). Times are microseconds since 1970."""
+        """The runs in force, the latest first, without those taken back. Times are microseconds since 1970."""
         micros = F.transform_values("starts", lambda _, at: F.unix_micros(at))
         runs = self.read_ledger().select(
-            "id", "folder", "tables", micros.alias("starts"), F.unix_micros("dump_started_at").alias("start_us"),
+            "id", "folder", "tables", "undone", micros.alias("starts"), F.unix_micros("dump_started_at").alias("start_us"),
             F.unix_micros("dump_ended_at").alias("end_us"),
         )
-        return runs.orderBy(F.desc("id")).collect()
+        rows = runs.orderBy(F.desc("id")).collect()  # one per run
+        undone = {row["undone"] for row in rows}
+        return [row for row in rows if row["undone"] is None and row["id"] not in undone]
 
     def runs_of(self, table: str, runs: list[Row] | None = None) -> list[Row]:
         """The runs that cover a table, the latest first; ``runs`` saves reading the ledger again.
@@ -115,6 +119,10 @@ class RunStore:
         runs = self.runs_of(table, runs)
         return from_micros(runs[0]["end_us"]) if runs else None
 
+    def roll_back(self, run: Row, cutoff) -> None:
+        """Take a run back: its tables, its window and the ids it discarded count no more. ``cutoff`` is its start."""
+        self.append_ledger(self.next_run_id(), f"undo-{run['id']}", 0, cutoff, cutoff, None, {}, undone=run["id"])
+
     def dedupe_maps(self, name: str) -> DataFrame | None:
         """Upload ids that earlier runs discarded, with the run (``run_id``), or None."""
         paths = [self.path_of(run, name) for run in self.runs_of(name)]
@@ -136,12 +144,13 @@ class RunStore:
         if not path_exists(self.spark, self.ledger_path):
             runs.select(*RUN_COLUMN_NAMES).write.mode("errorifexists").parquet(self.ledger_path)
 
-    def append_ledger(self, run_id: int, cid: str, duration_ms: int, start, end, run_dir: str, tables: dict[str, str],
-                      starts: dict | None = None) -> DataFrame:
+    def append_ledger(self, run_id: int, cid: str, duration_ms: int, start, end, run_dir: str | None,
+                      tables: dict[str, str], starts: dict | None = None, undone: int | None = None) -> DataFrame:
         """Append one run (the publish step) and return its row. ``tables`` maps names to paths in ``run_dir``."""
         row = [(
             int(run_id), cid, int(max(duration_ms, 0)), as_instant(start), as_instant(end),
-            datetime.now(timezone.utc), run_dir.removeprefix(f"{self.root}/"), tables, starts and {name: as_instant(at) for name, at in starts.items()},
+            datetime.now(timezone.utc), run_dir and run_dir.removeprefix(f"{self.root}/"), tables,
+            starts and {name: as_instant(at) for name, at in starts.items()}, undone,
         )]
         df = self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1)
         df.write.mode("append").parquet(self.ledger_path)
