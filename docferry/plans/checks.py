@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from docferry import settings
 from docferry.operators.integrity import (
     check_domains as domain_rows, check_foreign_key, check_not_null as not_null_counts, check_unique as unique_rows,
-    cascade_delete as cascade, classify, domain_violation, flag_missing_parent, flag_repeated, key_text, null_violation,
+    cascade_delete as cascade, domain_violation, flag_missing_parent, flag_repeated, key_text, null_violation, with_rule,
 )
-from docferry.plans.migrate import Export, checkpointed
+from docferry.plans.migrate import Export, checkpointed, parents_first
 from docferry.session import new_work_dir
 from docferry.sources.documents import distinct_versions, existing_documents, read_export, scan_snapshot
 from docferry.spec import ALL_TABLES, BACKUP, UPLOAD, spec_for
@@ -31,12 +31,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def loaded_tables(spark: SparkSession, source_dir: str, cutoff=E, tables=ALL_TABLES, materialize=None) -> dict[str, DataFrame]:
     """Flattened snapshot of each table at ``cutoff``, optionally materialized once."""
-    export = Export(spark, source_dir)
-    out = {}
-    for spec in tables:
-        df = export.flatten_at(spec, cutoff)
-        out[spec.name] = materialize(df) if materialize else df
-    return out
+    export = Export(spark, source_dir, materialize=materialize)
+    if materialize:
+        return parents_first(tables, lambda spec, _: materialize(export.flatten_at(spec, cutoff)))
+    return {spec.name: export.flatten_at(spec, cutoff) for spec in tables}
 
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str, *, cutoff=E, out_dir: str | None = None) -> DataFrame:
@@ -46,17 +44,16 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str, *, cutoff=E, o
     ``out_dir``, by default a new folder under the shared work folder.
     """
     out_dir = out_dir or new_work_dir(spark, "quarantine")
-    tables = loaded_tables(spark, source_dir, cutoff)
-    parts = []
-    for spec in ALL_TABLES:
-        ruled = checkpointed(classify(tables[spec.name], spec)).withColumnRenamed("_rule", "rule")
-        ruled.where("rule is null").select(*spec.column_names).write.parquet(f"{out_dir}/valid/{spec.name}")
-        rejected = ruled.where("rule is not null").select(*spec.column_names, "rule")
+    tables = loaded_tables(spark, source_dir, cutoff, materialize=checkpointed)
+
+    def split(spec, _) -> DataFrame:
+        ruled = checkpointed(with_rule(tables[spec.name], spec))
+        ruled.where("rule is null").drop("rule").write.parquet(f"{out_dir}/valid/{spec.name}")
+        rejected = ruled.where("rule is not null")
         rejected.write.parquet(f"{out_dir}/rejected/{spec.name}")
-        parts.append(rejected.select(
-            F.lit(spec.name).alias("table_name"), key_text(spec.primary_key).alias("row_key"), "rule"
-        ))
-    return _union(parts)
+        return rejected.select(F.lit(spec.name).alias("table_name"), key_text(spec.primary_key).alias("row_key"), "rule")
+
+    return _union(list(parents_first(ALL_TABLES, split).values()))
 
 
 def check_not_null(spark: SparkSession, source_dir: str, *, cutoff=E) -> DataFrame:

@@ -42,7 +42,8 @@ from docferry.spec import BACKUP, CONTENT, MAIN_TABLES, UPLOAD, TableSpec, spec_
 from docferry.streaming.sources import change_files, read_changes_stream
 
 LOG_SCHEMA = "table_name string, version bigint, bucket int, buckets int, path string, logged_at timestamp"
-BUCKETS = 64
+# Tables of billions of rows want more.
+BUCKETS = 16
 # Version of the tables that the first load writes.
 FIRST = -1
 

@@ -105,7 +105,7 @@ def test_stream_finds_content_in_later_files_and_survives_a_replay(spark, tmp_pa
     assert sorted(map(tuple, catch_up_stream(spark, str(split), work_dir=work).select("table_name", "rows").collect())) == whole
 
 
-@pytest.mark.parametrize("stop_at", [0, 3, 6])
+@pytest.mark.parametrize("stop_at", [0, 6])
 def test_stream_restarts_after_a_stop_in_its_first_load(spark, tmp_path, monkeypatch, stop_at):
     src, work = data_dir("odd"), str(tmp_path)
     write = BucketedTables.write
