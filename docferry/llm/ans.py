@@ -22,12 +22,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.llm.common import map_texts, share_code, staged
+from docferry.llm.common import TEXTS_AT_ONCE, map_texts, share_code, staged
 from docferry.llm.token_pieces import TOKEN_BYTES, library_encoder
 from docferry.session import new_work_dir
 
@@ -123,31 +122,32 @@ class Coder:
 
 
 def tokenize(docs: DataFrame, vocabulary_path: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each text's ids (``ids``, packed by zstandard) and their number, with ``end_id`` after the last."""
+    """Each text's ids (``ids``, see ``_narrow``) and their number, with ``end_id`` after the last."""
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary file, a few MB
     end = int(end_id).to_bytes(TOKEN_BYTES, "little")
 
     def start():
-        encode, pack = library_encoder(vocabulary.value), zstandard.ZstdCompressor(1)
+        encode = library_encoder(vocabulary.value)
 
         def run(keys: pa.Array, texts: list[str]) -> list[pa.Array]:
             ids = [i + end for i in encode(texts)]
-            packed = [pack.compress(_planes(i)) for i in ids]
-            return [keys, pa.array([len(i) // TOKEN_BYTES for i in ids], pa.int64()), pa.array(packed, pa.binary())]
+            lengths = pa.array([len(i) // TOKEN_BYTES for i in ids], pa.int64())
+            return [keys, lengths, pa.array([_narrow(i) for i in ids], pa.binary())]
 
         return run
 
     return map_texts(docs, key, text, "n_tokens bigint, ids binary", start)
 
 
-def _planes(ids: bytes) -> bytes:
-    """All low bytes, then all next ones and so on: the high bytes are mostly alike and pack well."""
-    return np.frombuffer(ids, np.uint8).reshape(-1, TOKEN_BYTES).T.tobytes()
+def _narrow(ids: bytes) -> bytes:
+    """Ids as two bytes each if all of a document's fit, else four. Its number of tokens tells which."""
+    wide = np.frombuffer(ids, "<u4")
+    return wide.astype("<u2").tobytes() if wide.max() < 1 << 16 else ids
 
 
-def _unplaned(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(TOKEN_BYTES, -1).T).view("<u4").ravel()
+def _ids_of(stored: bytes, n_tokens: int) -> np.ndarray:
+    return np.frombuffer(stored, f"<u{len(stored) // n_tokens}")
 
 
 def write_tokens(tokens: DataFrame, path: str, key: str = "doc_id") -> None:
@@ -160,17 +160,19 @@ def write_tokens(tokens: DataFrame, path: str, key: str = "doc_id") -> None:
     share_code(tokens.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack, counts = zstandard.ZstdDecompressor(), np.zeros(1, np.int64)
+        counts = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                own = np.bincount(_unplaned(unpack.decompress(ids)))
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                ids = map(_ids_of, some.column("ids").to_pylist(), some.column("n_tokens").to_pylist())
+                own = np.bincount(np.concatenate(list(ids)))
                 if len(own) > len(counts):
                     counts = np.pad(counts, (0, len(own) - len(counts)))
                 counts[: len(own)] += own
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
-    counted = tokens.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = tokens.select("ids", "n_tokens").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     table = counted.orderBy("id").toPandas()  # one row per vocabulary entry
     frequencies = Frequencies.from_counts(table["id"].to_numpy(np.int64), table["n"].to_numpy(np.int64))
     spark = tokens.sparkSession
@@ -180,7 +182,7 @@ def write_tokens(tokens: DataFrame, path: str, key: str = "doc_id") -> None:
     key_type = tokens.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, unpack = shared.value.tables(), zstandard.ZstdDecompressor()
+        coder = shared.value.tables()
         part, start, keys, held, n = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -195,9 +197,9 @@ def write_tokens(tokens: DataFrame, path: str, key: str = "doc_id") -> None:
                 ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64()),
                 ("states", pa.binary()), ("offsets", pa.list_(pa.int64())), ("words", pa.binary()),
             ])
-            for one, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for one, ids, length in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 keys.append(one)
-                held.append(_unplaned(unpack.decompress(ids.as_py())))
+                held.append(_ids_of(ids.as_py(), length).astype("<u4"))
                 n += len(held[-1])
                 if n >= BLOCK_TOKENS:
                     yield block()
@@ -205,7 +207,7 @@ def write_tokens(tokens: DataFrame, path: str, key: str = "doc_id") -> None:
         if held:
             yield block()
 
-    ordered = tokens.select(key, "ids").repartitionByRange(key).sortWithinPartitions(key, F.xxhash64("ids"))
+    ordered = tokens.select(key, "ids", "n_tokens").repartitionByRange(key).sortWithinPartitions(key, F.xxhash64("ids"))
     ordered.mapInArrow(encode, f"keys array<{key_type}>, {BLOCK_COLUMNS}").write.parquet(f"{path}/blocks")
 
 

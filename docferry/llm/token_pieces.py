@@ -22,6 +22,8 @@ import numpy as np
 TOKEN_BYTES = 4
 # So many new pieces are encoded as one text.
 STRUNG = 1000
+# Longer pieces are not kept, so texts without blanks can't fill the memory of a worker.
+LONGEST_KEPT = 40
 # The first character after the Latin letters that all versions of Unicode agree on.
 LATIN_END = "\u0220"
 # How byte-level vocabularies write a blank and a line break.
@@ -79,8 +81,8 @@ class PieceEncoder:
                 out += self._ids(group)
         return out
 
-    def _learn(self, texts: list[list[str]]) -> None:
-        """Encode the pieces that are not known yet. None marks a piece before which a cut may be wrong."""
+    def _learn(self, texts: list[list[str]]) -> set[str]:
+        """Encode the pieces that are not known yet, and return them. None marks one before which a cut may be wrong."""
         if len(self.known) > self.max_pieces:
             self.known = {}
         fresh = set().union(*texts).difference(self.known)  # looks up the new texts' pieces, not all known ones
@@ -102,10 +104,11 @@ class PieceEncoder:
         signs = list({after for _, _, after in ended})
         ids = dict(zip(signs, self._ids(signs)))
         self.known.update((piece, self.known[word] + ids[after]) for piece, word, after in ended)
+        return fresh | strung.keys()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         pieces = [cut(text) for text in texts]
-        self._learn(pieces)
+        fresh = self._learn(pieces)
         out, whole = [], []
         for i, own in enumerate(pieces):
             found = list(map(self.known.__getitem__, own))
@@ -115,6 +118,9 @@ class PieceEncoder:
             out.append(b"".join(found))
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids
+        for piece in fresh:
+            if len(piece) > LONGEST_KEPT:
+                del self.known[piece]
         return out
 
 

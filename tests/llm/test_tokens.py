@@ -78,3 +78,12 @@ def test_packing_fills_sequences(spark, expected):
     assert (before == ordered.offset).all() and rows.groupby("sequence_id").length.sum().max() <= 256
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 256) * 1.02 + 1
     assert packing.pack_documents(nothing(spark), VOCABULARY).count() == 0
+
+
+def test_texts_without_blanks_are_not_kept():
+    from docferry.llm.token_pieces import LONGEST_KEPT, PieceEncoder
+
+    encoder = PieceEncoder(lambda texts: ([ord(c) for c in t] for t in texts))
+    long = ["漢" * 5_000, "x" * 100 + ".", "short words stay"]
+    assert encoder(long) == encoder(long)
+    assert encoder.known and max(map(len, encoder.known)) <= LONGEST_KEPT
