@@ -5,7 +5,9 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from docferry.plans import checks, jobs, merge_checks, missing, reports, retrofit, tables
+from docferry.functions.cid import canonical_cid
+from docferry.plans import checks, history, identifiers, jobs, merge_checks, missing, reports, retrofit, tables, usage
+from docferry.sources.documents import scan_snapshot
 from docferry.sources.store import RunStore
 from docferry.spec import ALL_TABLES, MAIN_TABLES, REQUEST_TABLES, spec_for
 from tests.compare import data_dir
@@ -249,3 +251,111 @@ def test_missed_changes(spark, model):
     assert rows_of(missing.missed_changes(spark, data_dir("odd"), ledger=ledger)) == expected
     assert {state for *_, state in expected} == {"stale", "absent"}
     assert missing.missed_changes(spark, data_dir("odd"), ledger=ledger.limit(0)).count() == 0
+
+
+def test_storage_by_user(spark, merged):
+    after, sizes = merged[0], {row["cid"]: row["dag_size"] or 0 for row in merged[0]["content"]}
+    expected = {}
+    for user in after["user"]:
+        own = [u["content_cid"] for u in after["upload"] if u["user_id"] == user["id"] and u["deleted_at"] is None]
+        expected[user["id"]] = (len(own), len(set(own)), sum(sizes[c] for c in set(own)), sum(not sizes[c] for c in set(own)))
+    found = usage.storage_by_user(spark, data_dir("odd"))
+    assert {r.user_id: (r.uploads, r.contents, int(r.total_size), r.unsized) for r in found.collect()} == expected
+    assert dict(found.dtypes)["total_size"] == "decimal(38,0)"
+
+
+def test_unpinned_content(spark, merged):
+    after, expected = merged[0], {}
+    backed = {b["upload_id"] for b in after["backup"]}
+    asked = {r["content_cid"] for r in after["pin_request"]}
+    for content in after["content"]:
+        uploads = [u for u in after["upload"] if u["content_cid"] == content["cid"]]
+        live = [u for u in uploads if u["deleted_at"] is None]
+        pins = [p for p in after["pin"] if p["content_cid"] == content["cid"]]
+        if live and not any(p["status"] == "Pinned" for p in pins):
+            waiting = {p["pin_location_id"] for p in pins if p["status"] in ("PinQueued", "Pinning")}
+            expected[content["cid"]] = (content["dag_size"], len(live), len({u["user_id"] for u in live}), len(waiting),
+                                        content["cid"] in asked, any(u["id"] in backed for u in uploads))
+    assert {r[0]: tuple(r)[1:] for r in usage.unpinned_content(spark, data_dir("odd")).collect()} == expected and expected
+
+
+def test_history_of_documents(spark, model, tmp_path):
+    expected, names = Counter(), {spec.name: spec.collection for spec in ALL_TABLES}
+    for table, rows in model.docs.items():
+        versions = {}
+        for row in rows:
+            versions.setdefault(row["ref_id"], {})[row["ts"]] = {c: v for c, v in row.items() if c.startswith("data_") and c != "data_updated"}
+        for ref, by_time in versions.items():
+            states = []
+            for ts in sorted(by_time):
+                if states and states[-1][2] == by_time[ts]:
+                    states[-1][1] += 1
+                else:
+                    before = states[-1][2] if states else by_time[ts]
+                    states.append([ts, 1, by_time[ts], ",".join(c for c in before if before[c] != by_time[ts][c])])
+            ends = [state[0] for state in states[1:]] + [None]
+            expected.update((names[table], int(ref), s[0], end, s[1], s[3]) for s, end in zip(states, ends))
+    assert rows_of(history.keep_version_history(spark, data_dir("odd"), out_dir=str(tmp_path / "history"))) == expected
+    then = history.collection_as_of(spark, str(tmp_path / "history"), "User", S)
+    snapshot = scan_snapshot(spark.read.parquet(f"{data_dir('odd')}/user_docs.parquet"), S)
+    assert rows_of(then, ["document", "data_name"]) == Counter((int(r.ref_id), r.data_name) for r in snapshot.collect())
+
+
+def test_copies_extracts_and_appended_rows(spark, model):
+    src, names = data_dir("odd"), spec_for("pin").column_names
+    assert rows_of(jobs.bulk_load(spark, src)) == plain(model.rows("pin", S) + model.rows("pin", W, S), names)
+    assert rows_of(jobs.snapshot_table(spark, src)) == plain(model.rows("upload", S), spec_for("upload").column_names)
+    assert {r.table_name: r.rows for r in jobs.export_all(spark, src).collect()} == {t: len(model.rows(t, S)) for t in EXPORTS}
+    assert {r.table_name: r.rows for r in jobs.archive_extract(spark, src).collect()} == {t: len(model.rows(t, W, S)) for t in MAIN}
+
+
+def test_identifier_jobs(spark, model):
+    src, content = data_dir("odd"), model.latest("content", S)
+    raw = [doc["data_cid"] for doc in content.values()]
+    held = Counter(canonical_cid(cid) for cid in raw if cid is not None)
+    spellings = {cid: len({r for r in raw if canonical_cid(r) == cid}) for cid, n in held.items() if n > 1}
+    assert {r.cid: (r.documents, r.spellings) for r in identifiers.cid_collisions(spark, src).collect()} == {c: (held[c], n) for c, n in spellings.items()}
+    pairs = {}
+    for row in model.rows("upload", S):
+        if row["user_id"] is not None and row["content_cid"] is not None:
+            pairs.setdefault((row["user_id"], row["content_cid"]), []).append(row["source_cid"])
+    expected = Counter((*key, len(set(found)), len(found)) for key, found in pairs.items() if len(set(found)) > 1)
+    assert rows_of(identifiers.upload_spelling_pairs(spark, src)) == expected
+    moved = Counter((cid, canonical_cid(cid) if (cid or "").startswith("Qm") else cid) for cid in raw)
+    assert rows_of(identifiers.normalize_content_cids(spark, src), ["previous_cid", "cid"]) == moved
+    legacy = {cid for cid in raw if (cid or "").startswith("Qm")}
+    pins = Counter()
+    for doc in model.latest("pin", S).values():
+        target = content.get(doc["data_content_id"])
+        cid = target and target["data_cid"]
+        pins[int(doc["ref_id"]), canonical_cid(cid) if cid in legacy else cid] += 1
+    assert rows_of(identifiers.rekey_table(spark, src), ["id", "content_cid"]) == pins
+
+
+def test_tables_of_a_store_and_successive_windows(spark, model, loaded, merged):
+    src = data_dir("odd")
+    found = {r.table_name: (r.as_of, r.header, r.rows) for r in jobs.current_tables(spark, src).collect()}
+    assert found == {
+        t: (W if t in MAIN else S, ",".join(spec_for(t).column_names), len((merged[0] if t in MAIN else loaded)[t])) for t in EXPORTS
+    }
+    windows = {(r.window_end, r.table_name): r for r in jobs.migrate_successive_windows(spark, src).collect()}
+    for t in EXPORTS:
+        first, second = windows[W, t], windows[END, t]
+        assert first.final_rows == len(merged[0][t]) and second.final_rows == first.final_rows + second.inserted
+
+
+def test_counts_and_differences(spark, model, merged):
+    src, users = data_dir("odd"), {row["id"]: row for row in merged[0]["user"]}
+    names = {"users": "user", "cids": "content", "uploads": "upload", "pins": "pin"}
+    report = {r.name: r for r in reports.reconcile_counts(spark, src).collect()}
+    for name, table in names.items():
+        source = sum(r["inserted_at"] is not None and r["inserted_at"] < W for r in model.rows(table, W))
+        target = sum(r["updated_at"] < W for r in merged[0][table])
+        assert (report["source"][name], report["target"][name], report["difference"][name]) == (source, target, source - target)
+    fresh, expected = {row["id"]: row for row in model.rows("user", W)}, {}
+    for id in fresh.keys() | users.keys():
+        kind = "only_snapshot" if id not in users else "only_merged" if id not in fresh else "changed"
+        columns = [c for c in spec_for("user").column_names if kind == "changed" and fresh[id][c] != users[id][c]]
+        if kind != "changed" or columns:
+            expected[id] = (kind, ",".join(columns))
+    assert {r.id: (r.kind, r.columns) for r in reports.diff_against_snapshot(spark, src).collect()} == expected
