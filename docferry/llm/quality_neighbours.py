@@ -1,7 +1,8 @@
 """Text quality by a vote among the most similar labelled texts.
 
-A text is described by how often short runs of character kinds occur in it: capital, small letter, digit, blank, or
-the very symbol. Latent-semantic analysis reduces this to a short vector. The vectors of the labelled texts are sent
+A text is described in two ways: by its wording, that is, how often short runs of letters occur within and across its
+words, and by its form, runs of character kinds: capital, small letter, digit, blank, or the very symbol. Latent-semantic
+analysis reduces each to a short vector, and the similarity of two texts is a weighted mean of both. The vectors of the labelled texts are sent
 to all tasks; each text is compared with every one of them, a block at a time, and the labels of the nearest count by
 their similarity.
 """
@@ -20,6 +21,7 @@ from docferry.llm.common import map_texts
 RUN = 4
 FEATURES = 2048
 DIMENSIONS = 32
+WORDING = 0.2  # weight of the wording in the similarity of two texts
 NEIGHBOURS = 10
 SHARPNESS = 8  # power of the similarity that weighs a neighbour's label
 
@@ -33,12 +35,24 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
-KINDS = _kinds()
+def _letters() -> np.ndarray:
+    """Each byte itself, with capitals as small letters and line breaks as blanks."""
+    letters = np.arange(256, dtype=np.uint32)
+    letters[ord("A") : ord("Z") + 1] += 32
+    letters[ord("\t") : ord("\r") + 1] = ord(" ")
+    return letters
+
+
+VIEWS = (_kinds(), _letters())
 
 
 def run_counts(text: str) -> np.ndarray:
-    """Hashed counts of the runs of ``RUN`` character kinds in a text."""
-    kinds = KINDS[np.frombuffer(text.encode(), np.uint8)]
+    """Hashed counts of the runs of ``RUN`` characters in a text: first by their kinds, then by their letters."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return np.concatenate([_counts(view[data]) for view in VIEWS])
+
+
+def _counts(kinds: np.ndarray) -> np.ndarray:
     n = max(0, len(kinds) - RUN + 1)
     runs = np.zeros(n, np.uint32)
     for i in range(RUN):
@@ -52,24 +66,33 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Neighbours:
-    """Labelled vectors (``known``, ``labels``) and what turns counts into such vectors."""
+    """Labelled vectors (``known``, ``labels``) and what turns counts into such vectors, for each view of a text."""
 
-    rarity: np.ndarray
-    axes: np.ndarray
+    rarity: list[np.ndarray]
+    axes: list[np.ndarray]
     known: np.ndarray
     labels: np.ndarray
 
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray) -> Neighbours:
-        rarity = (np.log(len(counts) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-        x = _unit(np.log1p(counts.astype(np.float32)) * rarity)
-        axes = np.linalg.eigh(x.T @ x)[1][:, -DIMENSIONS:].astype(np.float32)
-        return cls(rarity, axes, _unit(x @ axes), labels.astype(np.float32))
+        model = cls([], [], np.empty(0), labels.astype(np.float32))
+        for own in np.split(counts, len(VIEWS), axis=1):
+            model.rarity.append((np.log(len(own) / (1 + (own > 0).sum(axis=0))) + 1).astype(np.float32))
+            x = _unit(np.log1p(own.astype(np.float32)) * model.rarity[-1])
+            model.axes.append(np.linalg.eigh(x.T @ x)[1][:, -DIMENSIONS:].astype(np.float32))
+        model.known = model.vectors(counts)
+        return model
+
+    def vectors(self, counts: np.ndarray) -> np.ndarray:
+        """Vectors whose products are the similarities."""
+        views = zip(np.split(counts, len(VIEWS), axis=1), self.rarity, self.axes, (1 - WORDING, WORDING))
+        return np.hstack([
+            _unit(np.log1p(own.astype(np.float32)) * rarity @ axes) * np.float32(weight**0.5) for own, rarity, axes, weight in views
+        ])
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Between 0 and 1 for each row of counts; higher if the nearest labelled texts have label 1."""
-        vectors = _unit(np.log1p(counts.astype(np.float32)) * self.rarity @ self.axes)
-        near = vectors @ self.known.T
+        near = self.vectors(counts) @ self.known.T
         k = min(NEIGHBOURS, len(self.labels))
         best = np.argpartition(-near, k - 1, axis=1)[:, :k]
         weight = np.clip(np.take_along_axis(near, best, axis=1), 1e-3, 1) ** SHARPNESS
@@ -87,14 +110,14 @@ def train(
     picked = known.orderBy(F.xxhash64(key), key).limit(max_examples)
 
     def start():
-        return lambda keys, texts: [keys, pa.array([run_counts(t).astype("<u4").tobytes() for t in texts])]
+        return lambda keys, texts: [keys, pa.array([np.minimum(run_counts(t), 65_535).astype("<u2").tobytes() for t in texts])]
 
     chosen = docs.select(key, text).join(F.broadcast(picked.select(key)), key, "left_semi")
     rows = map_texts(chosen, key, text, "counts binary", start).join(picked, key).toPandas()
     if rows.empty:
         return None
     rows = rows.sort_values(key, ignore_index=True)
-    counts = np.frombuffer(b"".join(rows["counts"]), "<u4").reshape(-1, FEATURES)
+    counts = np.frombuffer(b"".join(rows["counts"]), "<u2").reshape(len(rows), -1)
     return Neighbours.fit(counts, rows["label"].to_numpy())
 
 
@@ -102,7 +125,7 @@ def score(docs: DataFrame, model: Neighbours | None, key: str = "doc_id", text:
     """The key and the ``score`` of every row, from 0 to 1.
 
     Null and empty texts have no runs and are equally far from all examples. Without a model every score is 0.5.
-    Repeated rows get equal scores.
+    Repeated rows get equal scores. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # max_examples short vectors
 

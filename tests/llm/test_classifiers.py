@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from docferry.llm import quality_neighbours, quality_rules, toxicity, url_templates
 from docferry.llm.url_templates import Rule
 from tests.llm.rows import SCHEMA, documents, nothing, sentence
@@ -105,3 +107,34 @@ def test_common_lines_by_different_documents(spark):
     docs = spark.createDataFrame([(i, t, "", "s", None, "", i) for i, t in enumerate(texts)], SCHEMA)
     common = {r.doc_id: len(r.common) for r in quality_rules.judge(docs).where("doc_id < 100").collect()}
     assert all(common[i] == (4 if i < 25 else 0) for i in range(100))
+
+
+def test_quality_tells_word_salad_from_sentences(spark):
+    """Made-up texts in small letters only: sentences, and the same kind of words strung together at random."""
+    rng = random.Random(17)
+    words = [w for w in sentence(rng, 400).strip(".").split() if len(w) > 3]
+    frames = ["the {} of the {} was {} by a {}", "when {} came to {} they had no {}", "it is not {} that makes {} so {}"]
+    good = lambda: " ".join(rng.choice(frames).format(*rng.choices(words, k=4)) for _ in range(25))
+    salad = lambda: " ".join(rng.choices(words, k=200))
+    rows = [(i, good() if i % 2 else salad(), "", "", None, "", i) for i in range(300)]
+    docs, labels = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id int, a int")
+    scores = quality_neighbours.score(docs, quality_neighbours.train(docs, labels, "a")).where("doc_id >= 200").collect()
+    assert sum((r.score >= 0.5) == r.doc_id % 2 for r in scores) >= 0.95 * len(scores)
+
+
+def test_votes_equal_brute_force():
+    rng = random.Random(19)
+    texts = [sentence(rng, rng.randint(3, 60)) for _ in range(80)] + [""]
+    counts = np.array([quality_neighbours.run_counts(t) for t in texts])
+    labels = np.array([rng.randint(0, 1) for _ in texts[:60]])
+    model = quality_neighbours.Neighbours.fit(counts[:60], labels)
+    vectors = model.vectors(counts)
+    for vector, score in zip(vectors, model.score(counts)):
+        near = sorted(((float(sum(a * b for a, b in zip(vector, k))), int(label)) for k, label in zip(vectors[:60], labels)), reverse=True)
+        votes = [(min(max(similar, 1e-3), 1) ** quality_neighbours.SHARPNESS, label) for similar, label in near[:quality_neighbours.NEIGHBOURS]]
+        if near[9][0] - near[10][0] > 1e-6:
+            assert abs(score - sum(w * label for w, label in votes) / sum(w for w, _ in votes)) < 1e-3
+
+
+def test_quality_of_no_documents(spark):
+    assert quality_neighbours.score(nothing(spark), None).count() == 0
