@@ -20,10 +20,10 @@ from docferry.llm.common import map_texts
 
 RUN = 4
 FEATURES = 2048
-DIMENSIONS = 32
+DIMENSIONS = 64
 WORDING = 0.2  # weight of the wording in the similarity of two texts
-NEIGHBOURS = 10
-SHARPNESS = 8  # power of the similarity that weighs a neighbour's label
+NEIGHBOURS = 5
+SHARPNESS = 16  # power of the similarity that weighs a neighbour's label
 
 
 def _kinds() -> np.ndarray:

@@ -131,8 +131,9 @@ def test_votes_equal_brute_force():
     vectors = model.vectors(counts)
     for vector, score in zip(vectors, model.score(counts)):
         near = sorted(((float(sum(a * b for a, b in zip(vector, k))), int(label)) for k, label in zip(vectors[:60], labels)), reverse=True)
-        votes = [(min(max(similar, 1e-3), 1) ** quality_neighbours.SHARPNESS, label) for similar, label in near[:quality_neighbours.NEIGHBOURS]]
-        if near[9][0] - near[10][0] > 1e-6:
+        k = quality_neighbours.NEIGHBOURS
+        votes = [(min(max(similar, 1e-3), 1) ** quality_neighbours.SHARPNESS, label) for similar, label in near[:k]]
+        if near[k - 1][0] - near[k][0] > 1e-6:
             assert abs(score - sum(w * label for w, label in votes) / sum(w for w, _ in votes)) < 1e-3
 
 
