@@ -95,7 +95,7 @@ class Neighbours:
         near = self.vectors(counts) @ self.known.T
         k = min(NEIGHBOURS, len(self.labels))
         best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        weight = np.clip(np.take_along_axis(near, best, axis=1), 1e-3, 1) ** SHARPNESS
+        weight = np.clip(np.take_along_axis(near, best, axis=1), 1e-3, 1).astype(np.float64) ** SHARPNESS
         return np.clip((weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1), 0, 1)
 
 
