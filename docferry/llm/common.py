@@ -44,22 +44,34 @@ def growing(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
-# Share of a document outside the parts that it shares, from which it is a document of its own.
-OWN_SHARE = 0.2
+# Share of a document that must be new text for it to be a document of its own, and not a copy of others.
+OWN_SHARE = 0.1
 
 
-def count_documents(parts: DataFrame, rows: DataFrame, *shared: str) -> DataFrame:
+def new_text(parts: DataFrame, units: DataFrame) -> DataFrame:
+    """How much of each row is neither shared nor an edited form of something shared: ``row``, ``new``.
+
+    An edited unit still begins or ends like the original, so units with a ``head`` or ``tail`` of a shared part are old.
+    """
+    edges = parts.select(F.explode(F.array("head", "tail")).alias("edge")).distinct().withColumn("known", F.lit(True))
+    having = parts.select("row").distinct()
+    compared = units.join(growing(having), "row", "left_semi").select("row", "own", "n", F.explode(F.array("head", "tail")).alias("edge"))
+    old = compared.join(growing(edges), "edge", "left").groupBy("row", "own", "n").agg(F.count("known").alias("known"))
+    return old.where("known = 0").groupBy("row").agg(F.sum("n").alias("new"))
+
+
+def count_documents(parts: DataFrame, units: DataFrame, rows: DataFrame, *shared: str) -> DataFrame:
     """How many different documents have each shared part, named by the columns ``shared``.
 
-    ``parts`` has the shared parts of each ``row``: size ``n`` and hash ``own``. ``rows`` has the ``size`` of each row and
-    ``whole``, the hashes of all its parts combined by exclusive or. Documents differ by what is left of them outside
-    shared parts. Those with hardly anything left are copies of each other, known by a part that they share; few of them
-    lack it, so they count as few. Returns ``all``, and ``alone``, the documents that are no such copies.
+    ``units`` has every unit of each ``row``: size ``n``, hash ``own``, and hashes of its first and last words, ``head`` and
+    ``tail``. ``parts`` has those that are shared. ``rows`` has the ``size`` of each row and ``whole``, the hashes of all its
+    units combined by exclusive or. Documents with new text differ by what is outside their shared parts, however short that
+    is. Those without are copies of each other, known by a part that they share; few of them lack it, so they count as few.
+    Returns ``all``, and ``alone``, the documents that are no such copies.
     """
-    left = parts.groupBy("row").agg(
-        F.sum("n").alias("n"), F.bit_xor("own").alias("part"), F.min("own").alias("first")
-    ).join(growing(rows.distinct()), "row")
-    alone = F.col("size") - F.col("n") >= OWN_SHARE * F.col("size")
+    left = parts.groupBy("row").agg(F.bit_xor("own").alias("part"), F.min("own").alias("first"))
+    left = left.join(growing(rows.distinct()), "row").join(growing(new_text(parts, units)), "row", "left")
+    alone = F.coalesce(F.col("new") >= OWN_SHARE * F.col("size"), F.lit(False))
     document = F.when(alone, F.col("whole").bitwiseXOR(F.col("part"))).otherwise(F.col("first"))
     documents = left.select("row", alone.alias("alone"), document.alias("document"))
     having = parts.select("row", *shared).join(growing(documents), "row").select(*shared, "alone", "document").distinct()

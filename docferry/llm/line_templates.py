@@ -9,8 +9,8 @@ tokens. Within a leaf, tokens that are rarer at their position than the better h
 the units that agree in the others share a wider template. At least half of the units with one of these others must
 belong to it, so sentences that only have common words in the same places share none.
 
-A template recurs by the number of different documents that have it. Documents differ by what is left of them outside
-the units that they share; those with hardly anything left are copies of each other, which another operator removes.
+A template recurs by the number of different documents that have it. Documents with new text, however short, are different;
+those that only repeat or edit shared units are copies of each other, which another operator removes.
 Short units must be in ``min_documents`` documents. Where units of ``PASSAGE`` tokens or more together stand in a row,
 ``passage_documents`` are enough. Everything runs in Spark's own expressions.
 """
@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 from docferry.llm.common import count_documents, growing, staged
 
 LEADING = 2
+# Tokens at both ends of a unit by which its edited forms are known.
+EDGE = 3
 PASSAGE = 50
 # A token with a digit. It is tried only at the start of a token and never steps back, so long tokens stay cheap.
 FIELD = r"(?<!\S)[^\s\d]*+\d\S*+"
-UNIT_START = r"(?<=\n)|(?<=[.!?][ \t])(?=\S)|(?<=[.!?][\"'”’)\]][ \t])(?=\S)|(?<=[。！？])"
+# What ends a unit, with the blank after it.
+UNIT_END = r"[\n。！？]|[.!?][\"'”’)\]]?[ \t](?=\S)"
 WORD_START = r"(?<=\s)(?=\S)"
 # Characters of a unit from which it is cut further, on average after every ``CUT_EVERY`` words.
 LONG, CUT_EVERY = 300, 12
@@ -42,7 +45,7 @@ def units_of(text: Column) -> Column:
         ).otherwise(word))
         return F.split(F.array_join(marked, ""), MARK)
 
-    return F.flatten(F.transform(F.split(text, UNIT_START), lambda unit: F.when(
+    return F.flatten(F.transform(F.split(F.regexp_replace(text, UNIT_END, f"$0{MARK}"), MARK), lambda unit: F.when(
         F.length(unit) > LONG, pieces(unit)
     ).otherwise(F.array(unit))))
 
@@ -52,14 +55,24 @@ def row_id(key: str, text: str) -> Column:
     return F.xxhash64(F.col(key), F.col(text))
 
 
+def tokens_of(unit: Column) -> Column:
+    """The tokens of a unit, each with a digit as a wildcard."""
+    # Few units have digits or tabs, and looking for them first is much cheaper than replacing them.
+    replaced = F.regexp_replace(F.regexp_replace(unit, FIELD, "*"), r"\s", " ")
+    plain = F.when(unit.rlike(r"[\d\t\r\f\x0b]"), replaced).otherwise(unit)
+    return F.array_remove(F.split(F.trim(plain, F.lit(" \n")), " "), "")
+
+
 def unit_table(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row its number of tokens, a hash of all its units, and place, size and template of each."""
-    split = docs.where(F.col(text).isNotNull()).select(row_id(key, text).alias("row"), F.transform(units_of(F.col(text)), lambda unit: F.filter(
-        F.split(F.regexp_replace(unit, FIELD, "*"), r"\s+"), lambda token: token != ""
-    )).alias("units"))
+    """Per row its number of tokens, a hash of all its units, and place, size, template and edges of each."""
+    split = docs.where(F.col(text).isNotNull()).select(
+        row_id(key, text).alias("row"), F.transform(units_of(F.col(text)), tokens_of).alias("units")
+    )
     hashed = split.select("row", F.transform("units", lambda tokens, i: F.struct(
         i.alias("at"), F.size(tokens).alias("n"), F.xxhash64(tokens).alias("template"),
         F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING)).alias("leaf"),
+        F.xxhash64(F.slice(tokens, 1, EDGE)).alias("head"),
+        F.xxhash64(F.slice(tokens, F.greatest(F.size(tokens) - EDGE + 1, F.lit(1)), EDGE)).alias("tail"),
         F.transform(F.slice(tokens, LEADING + 1, F.greatest(F.size(tokens) - LEADING, F.lit(0))), lambda t: F.hash(t)).alias("rest"),
     )).alias("units"))
     return hashed.select(
@@ -98,15 +111,17 @@ def recurring_units(
     table = staged(unit_table(docs, key, text), "units")
     units = table.select("row", F.explode("units").alias("unit")).select("row", "unit.*").where(F.col("n") >= min_tokens)
     wider = staged(wider_templates(units, min_documents), "wider-templates")
-    units = units.select("row", "at", "n", "template")
+    units = units.select("row", "at", "n", "template", "head", "tail")
     shared = units.select("template", "row").distinct().groupBy("template").agg(F.count("*").alias("rows"))
     shared = shared.where(F.col("rows") >= min(min_documents, passage_documents)).select("template")
     known = shared.join(growing(wider), "template", "full")
     hits = staged(units.distinct().join(growing(known), "template").select(
-        "row", "at", "n", F.col("template").alias("own"), F.coalesce("wider", "template").alias("template")
+        "row", "at", "n", "head", "tail", F.col("template").alias("own"), F.coalesce("wider", "template").alias("template")
     ), "shared-units")
 
-    counts = count_documents(hits, table.select("row", "size", "whole"), "template")
+    counts = count_documents(
+        hits, units.withColumnRenamed("template", "own"), table.select("row", "size", "whole"), "template"
+    )
     often = F.col("all") >= min_documents
     in_passages = F.col("alone") + (F.col("all") > F.col("alone")).cast("int") >= passage_documents
     verdicts = counts.where(often | in_passages).select("template", often.alias("often"))
@@ -134,22 +149,23 @@ def drop_recurring_lines(
     empty table gives an empty result.
     """
     found = recurring_units(docs, min_documents, passage_documents, min_tokens, key, text)
-    found = staged(found.withColumnRenamed("row", "recurring row"), "recurring-units")
-    marked = F.array_join(F.transform(units_of(F.col(text)), lambda unit, i: F.when(
-        F.array_contains("recurring", i), F.when(unit.endswith("\n"), MARK + "\n").otherwise(MARK)
+    # Names with a blank, so that columns of the caller keep theirs.
+    found = staged(found.select(F.col("row").alias("its row"), F.col("recurring").alias("its units")), "recurring-units")
+    marked = F.array_join(F.transform(units_of(F.col(f"`{text}`")), lambda unit, i: F.when(
+        F.array_contains("its units", i), F.when(unit.endswith("\n"), MARK + "\n").otherwise(MARK)
     ).otherwise(unit)), "")
     # Whole lines go with their line break; the last one with the break before it.
     gaps = f"(?:{MARK})+"
-    rest = F.regexp_replace("marked", rf"\A(?:{gaps}\n)*{gaps}\z|\A(?:{gaps}\n)+|\n{gaps}(?=\n|\z)", "")
+    rest = F.regexp_replace("its marks", rf"\A(?:{gaps}\n)*{gaps}\z|\A(?:{gaps}\n)+|\n{gaps}(?=\n|\z)", "")
     rest = F.regexp_replace(rest, rf"[ \t]*{gaps}(?=\n|\z)|{gaps}", "")
-    kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    changed = F.col("recurring").isNotNull()
+    kept = [f"`{c}`" for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    changed = F.col("its units").isNotNull()
     return (
-        docs.join(growing(found), row_id(key, text) == F.col("recurring row"), "left")
-        .withColumn("marked", F.when(changed, marked))
+        docs.join(growing(found), row_id(key, text) == F.col("its row"), "left")
+        .withColumn("its marks", F.when(changed, marked))
         .withColumn("n_lines", F.coalesce(F.size(F.split(text, "\n")), F.lit(0)))
         .withColumn("n_dropped", F.when(
-            changed, F.size(F.filter(F.split("marked", "\n"), lambda line: line.contains(MARK)))
+            changed, F.size(F.filter(F.split("its marks", "\n"), lambda line: line.contains(MARK)))
         ).otherwise(0))
         .withColumn(text, F.when(changed, rest).otherwise(F.col(text)))
         .select(*kept, "n_lines", "n_dropped")

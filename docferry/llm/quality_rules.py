@@ -3,8 +3,8 @@
 Everything runs in Spark's own expressions. One pass over the texts writes each document's counts and, per line, a
 hash and its length; all later steps read that small table.
 
-A line is common on a host if many of its different documents have it. Documents differ by what is left of them outside
-the lines that they share, so copies of one document do not make their lines common; finding copies is another
+A line is common on a host if many of its different documents have it. Documents with new text, however short, are different;
+those that only repeat or edit shared lines are copies, which do not make their lines common. Finding copies is another
 operator's task. Common lines are removed, and a document that hardly has others is rejected.
 """
 
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from docferry.llm.common import count_documents, growing, staged, words_of
 
 WINDOW = 8
+# Characters at both ends of a line by which its edited forms are known.
+EDGE = 16
 HAS_WORD = r"[^\x20\x09-\x0D]"
 NO_SYMBOLS = r"[^#*$%&|<>]+"
 
@@ -32,9 +34,9 @@ class Limits:
     min_left: float = 0.3  # share of a document's line characters that must lie outside common lines
 
 
-def normal_hash(line: Column) -> Column:
-    """Hash of a line without case, digits, punctuation and extra blanks."""
-    return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"[\s\p{Punct}\d]+", " "))))
+def normal(line: Column) -> Column:
+    """A line in small letters, without digits, punctuation and extra blanks."""
+    return F.lower(F.trim(F.regexp_replace(line, r"[\s\p{Punct}\d]+", " ")))
 
 
 def total(numbers: Column) -> Column:
@@ -42,7 +44,7 @@ def total(numbers: Column) -> Column:
 
 
 def profile(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """Each row's counts, and ``lines``: hash and length of every line that has a word."""
+    """Each row's counts, and ``lines``: hash, length and hashes of both ends of every line that has a word."""
     words = docs.select(
         F.col(key).alias("key"), F.col(host).alias("host"), F.coalesce(F.col(text), F.lit("")).alias("text")
     ).withColumn("words", words_of(F.col("text")))
@@ -57,7 +59,7 @@ def profile(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str
     last = F.size("hashes") - WINDOW + 1
     windows = hashed.withColumn("windows", F.when(
         last > 1, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("hashes", i, WINDOW)))
-    )).withColumn("normal", F.transform("full_lines", normal_hash))
+    )).withColumn("normal", F.transform("full_lines", normal))
     # Only texts that have a window twice need its places: windows sorted by hash stand next to their repeats.
     placed = windows.withColumn("placed", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
@@ -74,9 +76,11 @@ def profile(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str
         "key", "host", "n_words", "word_chars", "n_symbols",
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("bigint").alias("n_dup_lines"),
         total(covered).alias("n_repeat_words"),
-        F.transform("normal", lambda h, i: F.struct(
-            h.alias("line"),
+        F.transform("normal", lambda line, i: F.struct(
+            F.xxhash64(line).alias("line"),
             F.length(F.get("full_lines", i)).cast("bigint").alias("size"),
+            F.xxhash64(F.left(line, F.lit(EDGE))).alias("head"),
+            F.xxhash64(F.right(line, F.lit(EDGE))).alias("tail"),
         )).alias("lines"),
     )
 
@@ -89,14 +93,14 @@ def common_lines(profiles: DataFrame, limits: Limits) -> DataFrame:
         F.aggregate("lines", F.lit(0).cast("bigint"), lambda h, x: h.bitwiseXOR(x["line"])).alias("whole"),
     )
     lines = rows.select("row", "host", F.posexplode("lines").alias("at", "x")).select(
-        "row", "host", "at", F.col("x.line").alias("own"), F.col("x.size").alias("n"),
+        "row", "host", "at", F.col("x.line").alias("own"), F.col("x.size").alias("n"), "x.head", "x.tail",
         F.xxhash64("host", "x.line").alias("shared"),
     )
     often = lines.select("shared", "row").distinct().groupBy("shared").agg(F.count("*").alias("rows")).where(
         F.col("rows") > limits.line_documents
     )
     parts = staged(lines.join(growing(often), "shared", "left_semi").distinct(), "shared-lines")
-    counts = count_documents(parts, rows.select("row", "size", "whole"), "host", "own")
+    counts = count_documents(parts, lines, rows.select("row", "size", "whole"), "host", "own")
     return counts.where(F.col("all") > limits.line_documents).select("host", F.col("own").alias("line"))
 
 
@@ -147,7 +151,7 @@ def clean(
         F.min("kept").alias("kept or not"), F.flatten(F.collect_set("common")).alias("common lines")
     )
     rest = F.filter(F.split(text, "\n"), lambda line: (
-        ~line.rlike(HAS_WORD) | ~F.array_contains("common lines", normal_hash(line))
+        ~line.rlike(HAS_WORD) | ~F.array_contains("common lines", F.xxhash64(normal(line)))
     ))
     cleaned = F.when(F.size("common lines") > 0, F.array_join(rest, "\n")).otherwise(F.col(text))
     joined = docs.join(growing(changes), F.col(key) == F.col("judged key"), "left")

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 
-from docferry.llm import line_templates, simhash, weighted_sampling
+from docferry.llm import line_templates, quality_rules, simhash, weighted_sampling
 from tests.llm.rows import SCHEMA, documents, nothing, sentence
 
 
@@ -132,3 +132,45 @@ def test_fields_without_digits_stand_anywhere(spark):
     own = [(sentence(rng, 30), sentence(rng, 30)) for _ in names]
     found = without_recurring(spark, [f"{a}\n{x}\n{y}\n{b}" for (a, b), x, y in zip(own, lines, short)])
     assert [found[i] for i in range(24)] == ["\n".join(pair) for pair in own]
+
+
+def edited(rng, text, times):
+    words = text.split(" ")
+    for at in rng.sample(range(len(words)), times):
+        words[at] = sentence(rng, 1)[:-1]
+    return " ".join(words)
+
+
+def test_short_pages_lose_what_they_share(spark):
+    rng = random.Random(31)
+    menu = "\n".join(sentence(rng, 12) for _ in range(5))
+    own = [sentence(rng, 12) for _ in range(40)]
+    pages = [f"{menu}\n{text}" for text in own]
+    found = without_recurring(spark, pages)
+    assert [found[i] for i in range(40)] == own
+    docs = spark.createDataFrame([(i, t, "", "a", None, "", i) for i, t in enumerate(pages)], SCHEMA)
+    assert all(len(r.common) == 5 and not r.kept for r in quality_rules.judge(docs).collect())
+    passage = " ".join(sentence(rng, 15) for _ in range(20))
+    own = [" ".join(sentence(rng, 10) for _ in range(5)) for _ in range(12)]
+    found = without_recurring(spark, [f"{passage}\n{text}" for text in own])
+    assert [found[i] for i in range(12)] == own
+
+
+def test_edited_copies_keep_their_text(spark):
+    rng = random.Random(37)
+    article = "\n".join(" ".join(sentence(rng, 15) for _ in range(4)) for _ in range(6))
+    copies = [edited(rng, article, 6) for _ in range(40)]
+    found = without_recurring(spark, copies)
+    assert sum(found[i] == text for i, text in enumerate(copies)) == 40
+    docs = spark.createDataFrame([(i, t, "", "a", None, "", i) for i, t in enumerate(copies)], SCHEMA)
+    assert all(r.kept and not r.common for r in quality_rules.judge(docs).collect())
+
+
+def test_columns_of_the_caller_keep_their_values(spark):
+    rng = random.Random(41)
+    notice = sentence(rng, 9)
+    rows = [(i, f"{sentence(rng, 20)}\n{notice}", f"m{i}", i, i) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, marked string, recurring bigint, row bigint")
+    found = line_templates.drop_recurring_lines(docs).collect()
+    assert {(r.doc_id, r.marked, r.recurring, r.row) for r in found} == {(i, m, n, row) for i, _, m, n, row in rows}
+    assert all(r.n_dropped == 1 for r in found)
