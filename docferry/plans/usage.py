@@ -1,13 +1,15 @@
-"""What the migrated tables say about storage: how much users take up, and what no storage peer holds yet."""
+"""What exports and migrated tables say about storage: how much users take up, what no storage peer holds yet, and how long
+pinning takes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docferry import settings
 from docferry.plans.migrate import Export, checkpointed, full_load_targets, merge_tables
-from docferry.spec import AUTH_KEY, CONTENT, MAIN_TABLES, PIN_REQUEST, UPLOAD, USER
+from docferry.sources.documents import latest_per_key, read_export
+from docferry.spec import AUTH_KEY, CONTENT, MAIN_TABLES, PIN, PIN_LOCATION, PIN_REQUEST, UPLOAD, USER
 
 S = settings.FULL_LOAD_CUTOFF
 F_END = settings.WINDOW_END
@@ -62,3 +64,49 @@ def unpinned_content(spark: SparkSession, source_dir: str, *, start=S, end=F_END
         "cid", "dag_size", "uploads", "users", F.coalesce("waiting", F.lit(0)).cast("long").alias("waiting"),
         F.coalesce("requested", F.lit(False)).alias("requested"), F.coalesce("backed_up", F.lit(False)).alias("backed_up"),
     )
+
+
+def medians(values: DataFrame, group: str, value: str, width: int) -> DataFrame:
+    """The exact median of whole numbers per group, null groups included: ``group, median``.
+
+    Values are counted in ranges of ``width`` first, and only the ranges in the middle are sorted, so a group that holds
+    most of the rows isn't gathered in one task.
+    """
+    ranged = values.select(F.col(group), F.col(value).alias("value"), F.floor(F.col(value) / width).alias("range"))
+    counts = ranged.groupBy(group, "range").agg(F.count("*").alias("n"))
+    whole = Window.partitionBy(group)
+    placed = counts.withColumn("total", F.sum("n").over(whole)).withColumn(
+        "before", F.sum("n").over(whole.orderBy("range")) - F.col("n")
+    )
+    lower, upper = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = placed.where((F.col("before") < upper) & (F.col("before") + F.col("n") >= lower)).select(
+        F.col(group).alias("its group"), F.col("range").alias("its range"), "before", lower.alias("lower"), upper.alias("upper")
+    )
+    same = F.col(group).eqNullSafe(F.col("its group")) & (F.col("range") == F.col("its range"))
+    place = F.row_number().over(Window.partitionBy(group, "range").orderBy("value")) + F.col("before")
+    ranked = ranged.join(middle, same).withColumn("place", place)
+    return ranked.where(F.col("place").between(F.col("lower"), F.col("upper"))).groupBy(group).agg(F.avg("value").alias("median"))
+
+
+def pinning_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per storage peer, its pins and the seconds they took from their first version until they were first pinned.
+
+    ``failed`` and ``waiting`` count pins by their latest status. Pins without a peer have a row with a null ``location_id``.
+    """
+    pinned_at = F.min(F.when(F.col("data_status") == "Pinned", F.col("ts")))
+    pins = read_export(spark, source_dir, PIN).groupBy("ref_id").agg(
+        F.max_by(F.struct(F.col("data_location_id").try_cast("long").alias("location_id"), F.col("data_status").alias("status")), "ts").alias("last"),
+        (F.unix_micros(pinned_at) - F.unix_micros(F.min("ts"))).alias("delay"),
+    ).select("last.*", "delay")
+    totals = pins.groupBy("location_id").agg(
+        F.count("*").alias("pins"), F.count("delay").alias("pinned"), F.count_if(F.col("status") == "PinError").alias("failed"),
+        F.count_if(F.col("status").isin("PinQueued", "Pinning")).alias("waiting"), (F.max("delay") / 1e6).alias("longest_delay"),
+    )
+    hour = 3_600_000_000
+    middle = medians(pins.where("delay is not null"), "location_id", "delay", hour).withColumnRenamed("location_id", "of")
+    peers = latest_per_key(read_export(spark, source_dir, PIN_LOCATION)).select(
+        F.col("ref_id").try_cast("long").alias("location_id"), F.col("data_peerName").alias("peer_name")
+    )
+    return totals.join(middle, F.col("location_id").eqNullSafe(F.col("of")), "left").join(peers, "location_id", "left").select(
+        "location_id", "peer_name", "pins", "pinned", "failed", "waiting", (F.col("median") / 1e6).alias("median_delay"), "longest_delay"
+    )
