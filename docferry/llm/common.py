@@ -46,16 +46,17 @@ def growing(df: DataFrame) -> DataFrame:
 
 # Share of a document that must be new text for it to be a document of its own, and not a copy of others.
 OWN_SHARE = 0.1
+# Documents that share less than this are never copies.
+SHARED_BY_COPIES = 0.25
 
 
-def new_text(parts: DataFrame, units: DataFrame) -> DataFrame:
-    """How much of each row is neither shared nor an edited form of something shared: ``row``, ``new``.
+def new_text(parts: DataFrame, units: DataFrame, rows: DataFrame) -> DataFrame:
+    """How much of each of the ``rows`` is neither shared nor an edited form of something shared: ``row``, ``new``.
 
     An edited unit still begins or ends like the original, so units with a ``head`` or ``tail`` of a shared part are old.
     """
     edges = parts.select(F.explode(F.array("head", "tail")).alias("edge")).distinct().withColumn("known", F.lit(True))
-    having = parts.select("row").distinct()
-    compared = units.join(growing(having), "row", "left_semi").select("row", "own", "n", F.explode(F.array("head", "tail")).alias("edge"))
+    compared = units.join(rows, "row", "left_semi").select("row", "own", "n", F.explode(F.array("head", "tail")).alias("edge"))
     old = compared.join(growing(edges), "edge", "left").groupBy("row", "own", "n").agg(F.count("known").alias("known"))
     return old.where("known = 0").groupBy("row").agg(F.sum("n").alias("new"))
 
@@ -69,9 +70,14 @@ def count_documents(parts: DataFrame, units: DataFrame, rows: DataFrame, *shared
     is. Those without are copies of each other, known by a part that they share; few of them lack it, so they count as few.
     Returns ``all``, and ``alone``, the documents that are no such copies.
     """
-    left = parts.groupBy("row").agg(F.bit_xor("own").alias("part"), F.min("own").alias("first"))
-    left = left.join(growing(rows.distinct()), "row").join(growing(new_text(parts, units)), "row", "left")
-    alone = F.coalesce(F.col("new") >= OWN_SHARE * F.col("size"), F.lit(False))
+    left = staged(parts.groupBy("row").agg(
+        F.sum("n").alias("n"), F.bit_xor("own").alias("part"), F.min("own").alias("first")
+    ).join(growing(rows.distinct()), "row"), "sharing-documents")
+    like_copies = F.col("n") >= SHARED_BY_COPIES * F.col("size")
+    # Written first, so that Spark knows the size of this list of rows and moves the units only if it is long.
+    doubtful = staged(left.where(like_copies).select("row"), "possible-copies")
+    left = left.join(growing(new_text(parts, units, doubtful)), "row", "left")
+    alone = ~like_copies | F.coalesce(F.col("new") >= OWN_SHARE * F.col("size"), F.lit(False))
     document = F.when(alone, F.col("whole").bitwiseXOR(F.col("part"))).otherwise(F.col("first"))
     documents = left.select("row", alone.alias("alone"), document.alias("document"))
     having = parts.select("row", *shared).join(growing(documents), "row").select(*shared, "alone", "document").distinct()
