@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docferry.operators.integrity import flag_missing_parent, with_rule
-from docferry.plans.migrate import checkpointed
+from docferry.plans.migrate import Export, checkpointed
 from docferry.spec import AUTH_KEY, UPLOAD, USER
 
 
@@ -51,3 +51,17 @@ def test_rows_are_checked_without_a_shuffle_of_their_own(spark):
         1: None, 2: "repeated_key", 3: "repeated_key", 4: "missing_parent", 5: "missing_parent", 6: "not_null", 7: "not_null", 8: "domain",
     }
     assert "hashpartitioning" not in ruled._jdf.queryExecution().executedPlan().toString()
+
+
+def test_versions_are_ranked_with_times_and_ids_read(spark):
+    """Text of times and ids takes more than twice the room of the values when versions are shuffled."""
+    versions = spark.createDataFrame([
+        ("7", "AuthToken", datetime(2021, 9, day), "n", "made up for the test", "User", user, created, None, None)
+        for day, user, created in ((1, "1", "2021-09-01T00:00:00Z"), (2, "x", "2021-09-01T02:00:00+02:00"))
+    ], "ref_id string, ref_collection string, ts timestamp, data_name string, data_secret string, data_user_collection string, "
+       "data_user_id string, data_created string, data_updated string, data_deleted string")
+    rows = Export(spark, "", {"auth_key": versions}).flatten_at(AUTH_KEY, datetime(2021, 10, 1))
+    row = rows.withColumn("seconds", F.unix_timestamp("inserted_at")).first()
+    assert (row.id, row.user_id, row.seconds) == (7, None, 1630454400)
+    ranked = rows._jdf.queryExecution().optimizedPlan().toString().split("WindowGroupLimit")[-1]
+    assert "as timestamp" in ranked and "as bigint" in ranked
