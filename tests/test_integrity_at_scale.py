@@ -1,4 +1,4 @@
-"""How rule checks spread their work: null references over all tasks, and wide rows left where they are."""
+"""How rule checks and merges spread their work: null references over all tasks, and wide rows left where they are."""
 
 from datetime import datetime
 
@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from docferry.operators.integrity import flag_missing_parent, with_rule
+from docferry.operators.merge import merge_with_actions
 from docferry.plans.migrate import Export, checkpointed
-from docferry.spec import AUTH_KEY, UPLOAD, USER
+from docferry.spec import AUTH_KEY, UPLOAD, USER, MergePolicy
 
 
 @pytest.fixture
@@ -65,3 +66,17 @@ def test_versions_are_ranked_with_times_and_ids_read(spark):
     assert (row.id, row.user_id, row.seconds) == (7, None, 1630454400)
     ranked = rows._jdf.queryExecution().optimizedPlan().toString().split("WindowGroupLimit")[-1]
     assert "as timestamp" in ranked and "as bigint" in ranked
+
+
+def test_rows_that_a_merge_leaves_alone_are_not_shuffled(spark, shuffled_joins):
+    target = spark.range(0, 1000, 1, 4).select("id", F.lit("old").alias("name"))
+    delta = spark.createDataFrame([(7, "new"), (1000, "new"), (None, "new")], "id long, name string")
+    merged = merge_with_actions(target, delta, MergePolicy("upsert", ("id",), ("name",)), ["id", "name"])
+    rows = merged.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.id or 0, r.name, r.merge_action) for r in rows if r.merge_action != "untouched") == [
+        (0, "new", "inserted"), (7, "new", "applied"), (1000, "new", "inserted"),
+    ]
+    untouched = [r for r in rows if r.merge_action == "untouched"]
+    assert sorted(r.id for r in untouched) == [i for i in range(1000) if i != 7]
+    in_place = [r for r in untouched if r.task == r.id // 250]
+    assert len(in_place) > 900
