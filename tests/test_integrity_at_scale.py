@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from docferry.operators.integrity import flag_missing_parent, with_rule
 from docferry.operators.merge import merge_with_actions
 from docferry.plans.migrate import Export, checkpointed
-from docferry.spec import AUTH_KEY, UPLOAD, USER, MergePolicy
+from docferry.plans.missing import with_outcome
+from docferry.spec import AUTH_KEY, PIN_LOCATION, UPLOAD, USER, MergePolicy
 
 
 @pytest.fixture
@@ -80,3 +81,13 @@ def test_rows_that_a_merge_leaves_alone_are_not_shuffled(spark, shuffled_joins):
     assert sorted(r.id for r in untouched) == [i for i in range(1000) if i != 7]
     in_place = [r for r in untouched if r.task == r.id // 250]
     assert len(in_place) > 900
+
+
+def test_repairs_look_up_only_the_stored_keys_of_candidates(spark, shuffled_joins):
+    columns = "id long, peer_id string, peer_name string, region string, document long"
+    target = spark.range(0, 1000, 1, 4).select("id", *[F.lit("").alias(c) for c in ("peer_id", "peer_name", "region")], F.col("id").alias("document"))
+    candidates = spark.createDataFrame([(5, "", "", "", 5, None), (1005, "", "", "", 1005, None)], f"{columns}, rule string")
+
+    outcome = with_outcome(candidates, PIN_LOCATION, target)
+    assert {r.id: r.outcome for r in outcome.collect()} == {5: "duplicate", 1005: "added"}
+    assert "getbit" in outcome._jdf.queryExecution().optimizedPlan().toString().lower()
