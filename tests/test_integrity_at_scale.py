@@ -10,6 +10,7 @@ from docferry.operators.merge import merge_with_actions
 from docferry.plans.migrate import Export, checkpointed
 from docferry.plans.missing import with_outcome
 from docferry.spec import AUTH_KEY, PIN_LOCATION, UPLOAD, USER, MergePolicy
+from docferry.streaming.catch_up import BucketedTables
 
 
 @pytest.fixture
@@ -83,6 +84,23 @@ def test_rows_that_a_merge_leaves_alone_are_not_shuffled(spark, shuffled_joins):
     assert len(in_place) > 900
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20k")
+    try:
+        peers = spark.range(0, 20000, 1, 8).select(
+            "id", F.sha2(F.col("id").cast("string"), 256).alias("peer_id"), F.lit("").alias("peer_name"),
+            F.lit(None).cast("string").alias("region"), F.col("id").alias("document"),
+        )
+        store = BucketedTables(spark, str(tmp_path), buckets=1)
+        store.publish(store.write(PIN_LOCATION, 0, peers, [0]))
+    finally:
+        spark.conf.set(name, before)
+    assert store.current(PIN_LOCATION).count() == 20000
+    assert len(store.current(PIN_LOCATION).inputFiles()) > 1
+
+
 def test_repairs_look_up_only_the_stored_keys_of_candidates(spark, shuffled_joins):
     columns = "id long, peer_id string, peer_name string, region string, document long"
     target = spark.range(0, 1000, 1, 4).select("id", *[F.lit("").alias(c) for c in ("peer_id", "peer_name", "region")], F.col("id").alias("document"))
