@@ -9,6 +9,7 @@ from docferry.operators.integrity import flag_missing_parent, with_rule
 from docferry.operators.merge import merge_with_actions
 from docferry.plans.migrate import Export, checkpointed
 from docferry.plans.missing import with_outcome
+from docferry.sources.documents import scan_snapshot
 from docferry.spec import AUTH_KEY, PIN_LOCATION, UPLOAD, USER, MergePolicy
 from docferry.streaming.catch_up import BucketedTables
 
@@ -84,6 +85,24 @@ def test_rows_that_a_merge_leaves_alone_are_not_shuffled(spark, shuffled_joins):
     assert len(in_place) > 900
 
 
+def test_documents_with_one_version_are_not_shuffled(spark, shuffled_joins):
+    last = F.timestamp_seconds(F.col("id"))
+    versions = spark.range(0, 1000, 1, 4).select("id", F.when(F.col("id") < 3, "0").otherwise(F.col("id").cast("string")).alias("ref_id"), last.alias("ts"))
+    rows = scan_snapshot(versions, 900_000).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in rows) == list(range(2, 900))
+    assert len([r for r in rows if r.task == r.id // 250]) > 800
+
+
+def test_rows_that_a_merge_inserts_are_not_shuffled(spark, shuffled_joins):
+    target = spark.range(0, 1001, 1, 4).select("id", F.lit("old").alias("name"))
+    delta = spark.range(1000, 2000, 1, 4).select("id", F.lit("new").alias("name"))
+    merged = merge_with_actions(target, delta, MergePolicy("upsert", ("id",), ("name",)), ["id", "name"])
+    rows = merged.where("merge_action = 'inserted'").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in rows) == list(range(1001, 2000))
+    parts = {task: {r.id // 250 for r in rows if r.task == task} for task in {r.task for r in rows}}
+    assert len([r for r in rows if len(parts[r.task]) == 1]) > 900
+
+
 def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
     name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(name)
