@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docferry.operators.integrity import flag_missing_parent, with_rule
 from docferry.operators.merge import merge_with_actions
 from docferry.plans.migrate import Export, checkpointed
-from docferry.plans.missing import with_outcome
+from docferry.plans.missing import compare_merged, with_outcome
 from docferry.sources.documents import scan_snapshot
 from docferry.spec import AUTH_KEY, PIN_LOCATION, UPLOAD, USER, MergePolicy
 from docferry.streaming.catch_up import BucketedTables
@@ -128,3 +128,16 @@ def test_repairs_look_up_only_the_stored_keys_of_candidates(spark, shuffled_join
     outcome = with_outcome(candidates, PIN_LOCATION, target)
     assert {r.id: r.outcome for r in outcome.collect()} == {5: "duplicate", 1005: "added"}
     assert "getbit" in outcome._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_a_rollback_compares_only_rows_that_the_merge_overwrote(spark, shuffled_joins):
+    names = [F.lit(None).cast("string").alias(c) for c in ("peer_name", "region")]
+    before = spark.range(0, 1000, 1, 4).select("id", F.lit("old").alias("peer_id"), *names)
+    action = F.when(F.col("id") >= 1000, "inserted").when(F.col("id") < 3, "applied").otherwise("untouched")
+    peer = F.when(F.col("id") < 2, "new").otherwise("old")
+    merged = spark.range(0, 1010, 1, 4).select("id", peer.alias("peer_id"), *names, action.alias("merge_action"))
+
+    changes = compare_merged(before, merged, PIN_LOCATION)
+    assert changes.collect() == [(10, 2, 1000)]
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert "getbit" in plan.lower() and "FullOuter" not in plan
